@@ -24,6 +24,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railyard.functions.ranking import running_sums
 
@@ -131,7 +132,7 @@ def chi2_counts(base: DataFrame, cur: DataFrame, group_cols: Sequence[str] = ())
     )
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def chi2_sf_1df(chi2: pd.Series) -> pd.Series:
     """Upper tail of the chi-squared distribution with one degree of freedom."""
     return chi2.map(lambda x: math.erfc(math.sqrt(x / 2.0)) if pd.notna(x) and x >= 0 else None).astype("float64")
