@@ -9,6 +9,7 @@ null. Nothing here is built on one shared enriched view for that reason.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,14 +48,26 @@ def _line_and_operator(trips: DataFrame, tables: RailTables) -> DataFrame:
     )
 
 
-def enrich_trips(tables: RailTables) -> DataFrame:
-    """Trips whose two stations exist, with both stations, the line and the operator."""
+def enrich_trips(tables: RailTables, **filters) -> DataFrame:
+    """Trips whose two stations exist, with both stations, the line and the operator.
+
+    ``filters`` (as in ``trip_filter``) are applied to the stored columns before the
+    joins, so they reach the Parquet scans: times of day compare as text, the CO2 ceiling
+    as a decimal, and the country codes filter the station tables.
+    """
+    conds = store_predicates(**filters)
     t = tables.trajet.select(
         "id_trajet", "id_service", "heure_depart", "heure_arrivee", "duree_minutes",
         "emission_co2_kg", "id_ligne", "id_operateur", "id_gare_depart", "id_gare_arrivee",
     )
+    for c in conds["trajet"]:
+        t = t.filter(c)
     dep = station_fields(tables.gare, "depart")
     arr = station_fields(tables.gare, "arrivee")
+    for c in conds["depart"]:
+        dep = dep.filter(c)
+    for c in conds["arrivee"]:
+        arr = arr.filter(c)
     joined = t.join(dep, t["id_gare_depart"] == dep["depart_id_gare"], "inner").join(
         arr, t["id_gare_arrivee"] == arr["arrivee_id_gare"], "inner"
     )
@@ -69,6 +82,47 @@ def enrich_trips(tables: RailTables) -> DataFrame:
     )
 
 
+def store_predicates(
+    id_operateur: str | None = None,
+    id_ligne: str | None = None,
+    id_gare_depart: str | None = None,
+    id_gare_arrivee: str | None = None,
+    code_pays_depart: str | None = None,
+    code_pays_arrivee: str | None = None,
+    type: str | None = None,
+    co2_max: float | None = None,
+    duree_min: int | None = None,
+    duree_max: int | None = None,
+    cutoff: str = NIGHT_CUTOFF,
+) -> dict[str, list]:
+    """The trip filters as predicates on the stored trip and station columns."""
+    trip_filter(id_operateur, id_ligne, id_gare_depart, id_gare_arrivee, code_pays_depart, code_pays_arrivee,
+                type, co2_max, duree_min, duree_max)  # validates the arguments
+    out: dict[str, list] = {"trajet": [], "depart": [], "arrivee": []}
+    for column, value in (
+        ("id_operateur", id_operateur), ("id_ligne", id_ligne),
+        ("id_gare_depart", id_gare_depart), ("id_gare_arrivee", id_gare_arrivee),
+    ):
+        if nonempty(value):
+            out["trajet"].append(F.col(column) == F.lit(value))
+    kind = normalize_type(type) if nonempty(type) else None
+    if kind == "jour":
+        out["trajet"].append(F.col("heure_depart") < F.lit(cutoff))
+    elif kind == "nuit":
+        out["trajet"].append((F.col("heure_depart") >= F.lit(cutoff)) | F.col("heure_depart").isNull())
+    if co2_max is not None:
+        out["trajet"].append(F.col("emission_co2_kg") <= F.lit(Decimal(str(co2_max))))
+    if duree_min is not None:
+        out["trajet"].append(F.col("duree_minutes") >= F.lit(duree_min))
+    if duree_max is not None:
+        out["trajet"].append(F.col("duree_minutes") <= F.lit(duree_max))
+    if nonempty(code_pays_depart):
+        out["depart"].append(F.col("depart_code_pays") == F.lit(code_pays_depart.upper()))
+    if nonempty(code_pays_arrivee):
+        out["arrivee"].append(F.col("arrivee_code_pays") == F.lit(code_pays_arrivee.upper()))
+    return out
+
+
 def _check_bound(name: str, value: float | None) -> None:
     if value is not None and value < 0:
         raise ValueError(f"{name} must be >= 0, got {value}")

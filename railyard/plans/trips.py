@@ -51,7 +51,7 @@ NIGHT_FROM_FRANCE = dict(type=" Nuit ", code_pays_depart="fr", co2_max=50, duree
 
 def filter_trips(spark: SparkSession, base: str) -> DataFrame:
     """Night trips from France emitting at most 50 kg and lasting 0 to 600 minutes."""
-    return ops.filter_trips(ops.enrich_trips(load_tables(spark, base)), **NIGHT_FROM_FRANCE)
+    return ops.enrich_trips(load_tables(spark, base), **NIGHT_FROM_FRANCE)
 
 
 FILTER_TRIPS_SQL = f"""
@@ -98,8 +98,8 @@ FROM ({ENRICH_TRIPS_SQL}) e
 
 def trip_list(spark: SparkSession, base: str) -> DataFrame:
     """The trip-list route: day trips of at most 50 kg matching 'a', page 2 of 100."""
-    enriched = ops.enrich_trips(load_tables(spark, base))
-    return ops.trip_list(enriched, search="a", page=2, limit=100, type="jour", co2_max=50)
+    enriched = ops.enrich_trips(load_tables(spark, base), type="jour", co2_max=50)
+    return ops.trip_list(enriched, search="a", page=2, limit=100)
 
 
 TRIP_LIST_SQL = f"""
