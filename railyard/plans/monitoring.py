@@ -14,7 +14,7 @@ from railyard.ml.prepare import SPLIT, conform_features, split_features
 from railyard.operators import drift as D
 from railyard.operators import monitoring as ops
 from railyard.operators.scoring import validate_observations
-from railyard.plans.output import write_parquet
+from railyard.plans.output import persist_as_table, write_parquet
 from railyard.session import new_output_dir
 from railyard.sources import logs as L
 from railyard.sources import requests as R
@@ -58,9 +58,14 @@ def training_sample(spark: SparkSession, base: str) -> DataFrame:
 
 
 def served_sample(spark: SparkSession, base: str) -> DataFrame:
-    """Valid observations of the whole request table, retries once."""
+    """Valid observations of the whole request table, retries once.
+
+    Payloads are parsed once and the observations written as a table; every drift
+    metric then reads that compact table instead of re-parsing the requests.
+    """
     obs = R.load_observations(read_table(spark, base, "predict_requests"))
-    return validate_observations(obs).filter(F.col("valid")).drop("reasons", "valid")
+    valid = validate_observations(obs).filter(F.col("valid")).drop("reasons", "valid")
+    return persist_as_table(spark, valid, "served_sample")
 
 
 def baseline_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -127,7 +132,7 @@ def drift_by_count(spark: SparkSession, base: str, block: int = BLOCK_SIZE) -> D
 
 def monitoring_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Every window breaking an alert threshold; the alerts table is written and read back."""
-    events = _events(spark, base)
+    events = persist_as_table(spark, _events(spark, base), "monitoring_events")
     hourly = drift_by_window(spark, base)
     alerts = ops.monitoring_alerts(events, hourly)
     run = new_output_dir(spark, "monitoring_alerts")
