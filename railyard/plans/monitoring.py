@@ -138,3 +138,92 @@ def monitoring_alerts(spark: SparkSession, base: str) -> DataFrame:
     run = new_output_dir(spark, "monitoring_alerts")
     path = write_parquet(alerts, os.path.join(run, "alerts"))
     return spark.read.parquet(path).orderBy("alert", "subject", "window_start")
+
+
+# Reference SQL for the log-based jobs: the log parsed independently in SQL.
+_EVENTS = r"""
+lines AS (SELECT value, min(ingested_at) AS ingested_at FROM prediction_log GROUP BY value),
+parsed AS (
+  SELECT value, ingested_at,
+         ltrim(value) LIKE '{%' AND json_valid(value) AS is_json,
+         regexp_matches(value, '^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}),(\d{3}) (\S+) (\S+) (.*)$') AS is_text
+  FROM lines
+), json_ev AS (
+  SELECT TRY_CAST(json_extract_string(value, '$.timestamp') AS TIMESTAMPTZ) AS ts,
+         json_extract_string(value, '$.event') AS event,
+         TRY_CAST(json_extract_string(value, '$.status') AS INTEGER) AS status,
+         TRY_CAST(json_extract_string(value, '$.latency_ms') AS DOUBLE) AS latency_ms,
+         TRY_CAST(json_extract_string(value, '$.model_load_status') AS INTEGER) AS model_load_status,
+         coalesce(TRY_CAST(json_extract(value, '$.predictions_dist.non_pertinent') AS BIGINT), 0) AS n0,
+         coalesce(TRY_CAST(json_extract(value, '$.predictions_dist.substitution_difficile') AS BIGINT), 0) AS n1,
+         coalesce(TRY_CAST(json_extract(value, '$.predictions_dist.substitution_possible') AS BIGINT), 0) AS n2,
+         coalesce(json_array_length(json_keys(json_extract(value, '$.predictions_dist'))), 0) AS n_keys,
+         ingested_at
+  FROM parsed WHERE is_json
+), text_ev AS (
+  SELECT strptime(regexp_extract(value, '^(\S+ \S+),(\d{3})', 1) || '.' || regexp_extract(value, '^(\S+ \S+),(\d{3})', 2)
+                  || ' +0000', '%Y-%m-%d %H:%M:%S.%g %z') AS ts,
+         regexp_extract(value, '^\S+ \S+ (\S+) (\S+) (.*)$', 1) AS level,
+         regexp_extract(value, '^\S+ \S+ (\S+) (\S+) (.*)$', 2) AS logger,
+         regexp_extract(value, '^\S+ \S+ (\S+) (\S+) (.*)$', 3) AS message,
+         ingested_at
+  FROM parsed WHERE is_text
+), events AS (
+  SELECT ts, event, status, latency_ms, model_load_status, n0, n1, n2, n_keys, ingested_at FROM json_ev
+  WHERE ts IS NOT NULL AND event IN ('predict', 'model_load')
+  UNION ALL
+  SELECT ts, 'predict', 200,
+         TRY_CAST(regexp_extract(message, '^POST /predict \| n=(\d+) \| latence=([0-9]+(?:\.[0-9]+)?)ms \| model=(.*)$', 2)
+              AS DOUBLE), NULL, 0, 0, 0, 0, ingested_at
+  FROM text_ev WHERE level = 'INFO'
+    AND regexp_matches(message, '^POST /predict \| n=(\d+) \| latence=([0-9]+(?:\.[0-9]+)?)ms \| model=(.*)$')
+  UNION ALL
+  SELECT ts, 'predict', 500, NULL, NULL, 0, 0, 0, 0, ingested_at FROM text_ev
+  WHERE level = 'ERROR' AND logger = 'routers.predict'
+)"""
+
+
+def _bucket(seconds: int) -> str:
+    return f"to_timestamp(floor(epoch(ts) / {seconds}) * {seconds})"
+
+
+LATENCY_PROFILE_SQL = f"""
+WITH {_EVENTS}, calls AS (
+  SELECT {_bucket(3600)} AS window_start, latency_ms FROM events WHERE event = 'predict' AND latency_ms IS NOT NULL
+), ranked AS (
+  SELECT window_start, latency_ms,
+         count(*) OVER (PARTITION BY window_start ORDER BY latency_ms RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le,
+         count(*) OVER (PARTITION BY window_start) AS n
+  FROM calls
+)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS calls,
+       min(latency_ms) FILTER (WHERE 100 * le >= 99 * n) AS p99_ms,
+       count(*) FILTER (WHERE latency_ms > 500) AS slow_calls,
+       count(*) FILTER (WHERE latency_ms <= 50) AS le_50, count(*) FILTER (WHERE latency_ms <= 100) AS le_100,
+       count(*) FILTER (WHERE latency_ms <= 250) AS le_250, count(*) FILTER (WHERE latency_ms <= 500) AS le_500,
+       count(*) FILTER (WHERE latency_ms <= 1000) AS le_1000, count(*) FILTER (WHERE latency_ms <= 2500) AS le_2500
+FROM ranked GROUP BY window_start ORDER BY window_start
+"""
+
+RELIABILITY_SQL = f"""
+WITH {_EVENTS}, w AS (SELECT {_bucket(300)} AS window_start, * FROM events)
+SELECT window_start, count(*) FILTER (WHERE event = 'predict') AS requests,
+       count(*) FILTER (WHERE event = 'predict' AND status >= 500) AS errors,
+       CASE WHEN count(*) FILTER (WHERE event = 'predict') > 0
+            THEN (count(*) FILTER (WHERE event = 'predict' AND status >= 500))::DOUBLE
+                 / count(*) FILTER (WHERE event = 'predict') END AS error_rate,
+       arg_max(model_load_status, (ts, ingested_at)) FILTER (WHERE model_load_status IS NOT NULL) AS model_load_status
+FROM w GROUP BY window_start ORDER BY window_start
+"""
+
+CLASS_DISTRIBUTION_SQL = f"""
+WITH {_EVENTS}, s AS (
+  SELECT {_bucket(3600)} AS window_start, sum(n0) AS n0, sum(n1) AS n1, sum(n2) AS n2
+  FROM events WHERE event = 'predict' AND status = 200 AND n_keys > 0 GROUP BY 1
+)
+SELECT window_start, classe, n, CASE WHEN n0 + n1 + n2 > 0 THEN n::DOUBLE / (n0 + n1 + n2) END AS share FROM (
+  SELECT window_start, 'non_pertinent' AS classe, n0 AS n, n0, n1, n2 FROM s
+  UNION ALL SELECT window_start, 'substitution_difficile', n1, n0, n1, n2 FROM s
+  UNION ALL SELECT window_start, 'substitution_possible', n2, n0, n1, n2 FROM s
+) ORDER BY window_start, classe
+"""
