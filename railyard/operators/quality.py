@@ -145,3 +145,74 @@ def violation_counts(spark: SparkSession, quarantine: DataFrame) -> DataFrame:
         .select("table_name", "rule", F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"))
         .orderBy("table_name", "rule")
     )
+
+
+# Timetable checks -----------------------------------------------------------------------
+
+# Fields that make two trips the same timetable row apart from their id (and CO2).
+REIMPORT_KEY = [
+    "id_trajet_source", "id_service", "heure_depart", "heure_arrivee", "duree_minutes", "id_ligne",
+    "id_gare_depart", "id_gare_arrivee", "id_operateur",
+]
+MINUTES_PER_DAY = 1440
+
+
+def reimported_trips(trajet: DataFrame) -> DataFrame:
+    """Trips stored more than once under different ids: same source id and fields.
+
+    One row per member of such a group: the trip, the group's kept id (the smallest),
+    the group size and whether the copies disagree on CO2. The group statistics are a
+    partial aggregate joined back on the key, so a huge group is never gathered in one
+    task; nulls in the key compare equal.
+    """
+    t = trajet.filter(F.col("id_trajet_source").isNotNull())
+    groups = (
+        t.groupBy(*REIMPORT_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("n_copies"),
+            F.min("id_trajet").alias("kept_id"),
+            (F.count_distinct("emission_co2_kg") + F.max(F.col("emission_co2_kg").isNull().cast("int"))
+             - F.min(F.col("emission_co2_kg").isNull().cast("int"))).alias("_co2_values"),
+        )
+        .filter(F.col("n_copies") > 1)
+    )
+    g = groups.select(*[F.col(k).alias(f"_g_{k}") for k in REIMPORT_KEY], "n_copies", "kept_id", "_co2_values")
+    cond = None
+    for k in REIMPORT_KEY:
+        c = t[k].eqNullSafe(g[f"_g_{k}"])
+        cond = c if cond is None else (cond & c)
+    return t.join(g, cond, "inner").select(
+        "id_trajet", "id_trajet_source", "kept_id", F.col("n_copies").cast("long"),
+        (F.col("_co2_values") > 1).alias("co2_differs"),
+    )
+
+
+def _seconds(hms):
+    parts = F.split(hms, ":")
+    return (F.get(parts, 0).try_cast("int") * 3600 + F.get(parts, 1).try_cast("int") * 60
+            + F.get(parts, 2).try_cast("int"))
+
+
+def _clock(seconds):
+    return F.format_string(
+        "%02d:%02d:%02d", (seconds / 3600).cast("int"), ((seconds % 3600) / 60).cast("int"), (seconds % 60).cast("int")
+    )
+
+
+def timetable_anomalies(trajet: DataFrame) -> DataFrame:
+    """Trips whose duration is not positive or exceeds a day, or whose arrival time is
+    not the departure time plus the duration (modulo one day); one row per such trip."""
+    dur = F.col("duree_minutes")
+    expected = _clock((_seconds(F.col("heure_depart")) + dur * 60) % 86400)
+    plausible = (dur > 0) & (dur <= MINUTES_PER_DAY)
+    reasons = F.array_compact(
+        F.array(
+            F.when(dur <= 0, F.lit("duration_not_positive")),
+            F.when(dur > MINUTES_PER_DAY, F.lit("duration_over_day")),
+            F.when(plausible & (expected != F.col("heure_arrivee")), F.lit("arrival_mismatch")),
+        )
+    )
+    return trajet.select(
+        "id_trajet", "heure_depart", "heure_arrivee", "duree_minutes",
+        F.when(plausible, expected).alias("expected_arrivee"), reasons.alias("reasons"),
+    ).filter(F.size("reasons") > 0)

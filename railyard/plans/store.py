@@ -90,3 +90,49 @@ CONSTRAINT_AUDIT_SQL = "\nUNION ALL ".join(
         _rule("model_artifact", "length", "length(model_name) > 50 OR length(sklearn_version) > 20"),
     ]
 ) + "\nORDER BY 1, 2"
+
+
+def reimported_trips(spark: SparkSession, base: str) -> DataFrame:
+    """Trips stored again under a new id with the same source id and fields."""
+    return quality.reimported_trips(load_tables(spark, base).trajet)
+
+
+_REIMPORT_KEY = ", ".join(quality.REIMPORT_KEY)
+REIMPORTED_TRIPS_SQL = f"""
+WITH t AS (SELECT * FROM trajet WHERE id_trajet_source IS NOT NULL),
+g AS (
+  SELECT {_REIMPORT_KEY}, count(*) AS n_copies, min(id_trajet) AS kept_id,
+         count(DISTINCT emission_co2_kg) + max(CASE WHEN emission_co2_kg IS NULL THEN 1 ELSE 0 END)
+           - min(CASE WHEN emission_co2_kg IS NULL THEN 1 ELSE 0 END) AS co2_values
+  FROM t GROUP BY ALL HAVING count(*) > 1
+)
+SELECT t.id_trajet, t.id_trajet_source, g.kept_id, g.n_copies, g.co2_values > 1 AS co2_differs
+FROM t JOIN g ON {" AND ".join(f"t.{k} IS NOT DISTINCT FROM g.{k}" for k in quality.REIMPORT_KEY)}
+"""
+
+
+def timetable_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Trips with an impossible duration or an arrival time that disagrees with it."""
+    return quality.timetable_anomalies(load_tables(spark, base).trajet)
+
+
+TIMETABLE_ANOMALIES_SQL = """
+WITH t AS (
+  SELECT *, (TRY_CAST(split_part(heure_depart, ':', 1) AS INTEGER) * 3600
+             + TRY_CAST(split_part(heure_depart, ':', 2) AS INTEGER) * 60
+             + TRY_CAST(split_part(heure_depart, ':', 3) AS INTEGER) + duree_minutes * 60) % 86400 AS s,
+         duree_minutes > 0 AND duree_minutes <= 1440 AS plausible
+  FROM trajet
+), e AS (
+  SELECT *, CASE WHEN plausible THEN printf('%02d:%02d:%02d', s // 3600, (s % 3600) // 60, s % 60) END AS expected
+  FROM t
+), r AS (
+  SELECT id_trajet, heure_depart, heure_arrivee, duree_minutes, expected AS expected_arrivee,
+         list_filter([CASE WHEN duree_minutes <= 0 THEN 'duration_not_positive' END,
+                      CASE WHEN duree_minutes > 1440 THEN 'duration_over_day' END,
+                      CASE WHEN plausible AND expected <> heure_arrivee THEN 'arrival_mismatch' END],
+                     lambda x: x IS NOT NULL) AS reasons
+  FROM e
+)
+SELECT * FROM r WHERE len(reasons) > 0
+"""
