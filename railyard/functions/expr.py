@@ -59,15 +59,26 @@ def exact_mean(c: str | Column) -> Column:
     return F.coalesce(F.sum(col_(c)).cast("double") / F.count(col_(c)), F.lit(0.0))
 
 
-_BAD_ESCAPE = re.compile(r"\\(?=[^%_\\]|$)")
-
-
 def like_pattern(search: str) -> str:
     """A substring pattern for ``ilike``: '%' and '_' stay wildcards, '\\%' a literal.
 
-    A backslash before an ordinary character (or at the end) is dropped.
+    A backslash before an ordinary character (or at the end) is dropped; a backslash
+    before '%', '_' or another backslash escapes it.
     """
-    return "%" + _BAD_ESCAPE.sub("", search) + "%"
+    out = []
+    i = 0
+    while i < len(search):
+        ch = search[i]
+        if ch == "\\":
+            if i + 1 < len(search) and search[i + 1] in "%_\\":
+                out.append(search[i:i + 2])
+                i += 2
+                continue
+            i += 1
+            continue
+        out.append(ch)
+        i += 1
+    return "%" + "".join(out) + "%"
 
 
 def contains_ci(columns: list[str | Column], search: str | None) -> Column | None:
