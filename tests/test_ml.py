@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import numpy as np
 import pytest
@@ -117,10 +118,10 @@ def test_logistic_laws_and_bundle_round_trip(spark, features):
     for r in scored:
         assert abs(sum(r.proba) - 1.0) < 1e-9 and all(0 <= p <= 1 for p in r.proba)
         assert r.prediction == model.classes[int(np.argmax(r.proba))]
-    path = os.path.join(work_dir(spark), "test-bundle")
+    path = os.path.join(work_dir(spark), "test-bundles", uuid.uuid4().hex)
     save_bundle(spark, model, path, {"metrics": {}, "row_counts": {}})
     loaded, meta = load_bundle(spark, path)
     again = {r.id_trajet: r.proba for r in loaded.score(test).select("id_trajet", "proba").collect()}
     assert all(max(abs(a - b) for a, b in zip(again[r.id_trajet], r.proba)) == 0 for r in scored)
     with pytest.raises(IncompleteBundleError):
-        load_bundle(spark, os.path.join(work_dir(spark), "no-such-bundle"))
+        load_bundle(spark, os.path.join(work_dir(spark), "test-bundles", uuid.uuid4().hex))
