@@ -54,3 +54,43 @@ def test_observation_counts_are_not_dropped(spark, tiny):
     served = PM.served_sample(spark, tiny).select(F.window("sent_at", "1 hour").start.alias("w")).distinct().count()
     stream_windows = SM.drift_by_window_stream(spark, tiny).select("window_start").distinct().count()
     assert served - stream_windows <= 1
+
+
+def test_score_stream_equals_batch_and_resumes(spark, tiny):
+    import os
+    import shutil
+    import tempfile
+    import uuid
+
+    from railyard.ml import models as M
+    from railyard.ml.bundle import save_bundle
+    from railyard.ml.prepare import SPLIT, conform_features, fit_preparation
+    from railyard.operators import scoring as SC
+    from railyard.plans import scoring as PS
+    from railyard.session import work_dir
+    from railyard.streaming.scoring import score_requests_stream
+
+    # A private copy of the inputs, so the stream's checkpoint and the served bundle
+    # belong to this test only.
+    data = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("predict_requests", "model_artifact", "substitution_features"):
+        shutil.copy(os.path.join(tiny, f"{name}.parquet"), data)
+    tiny = data
+    root = os.path.join(work_dir(spark), "test-model-roots", uuid.uuid4().hex)
+    spark.conf.set(SC.MODEL_ROOT_CONF, root)
+    try:
+        feats = conform_features(spark.read.parquet(os.path.join(tiny, "substitution_features.parquet")))
+        train = feats.filter(F.col(SPLIT) == "train")
+        model = M.fit_model("logistic_regression", {"C": 1.0}, fit_preparation(train), train)
+        uri = PS.active_model(spark, tiny).first()["model_uri"]
+        save_bundle(spark, model, SC.resolve_uri(spark, uri), {"metrics": {}, "row_counts": {}})
+        batch = PS.score_requests(spark, tiny)
+        stream = score_requests_stream(spark, tiny)
+        cols = ["request_id", "obs_index", "prediction", "model_name", "id_model"]
+        assert stream.count() == batch.count() > 0
+        assert _rows(stream, cols) == _rows(batch, cols)
+        assert stream.select("request_id", "obs_index").distinct().count() == stream.count()
+        again = score_requests_stream(spark, tiny)
+        assert again.count() == stream.count()
+    finally:
+        spark.conf.unset(SC.MODEL_ROOT_CONF)
