@@ -10,7 +10,7 @@ Parquet reader prune every column a job does not use.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,25 +36,41 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One stored table from ``base`` (Parquet, CSV with header, or JSON lines)."""
+def _raw(spark: SparkSession, base: str, name: str, fmt: str) -> DataFrame:
+    if fmt == "parquet":
+        return spark.read.parquet(table_path(base, name))
+    if fmt == "csv":
+        return spark.read.option("header", True).csv(os.path.join(base, f"{name}.csv"))
+    if fmt == "json":
+        return spark.read.json(os.path.join(base, f"{name}.json"))
+    raise ValueError(f"unsupported format {fmt}")
+
+
+def _schema_of(name: str) -> T.StructType:
     schema = RAIL_TABLES.get(name) or OTHER_TABLES.get(name)
     if schema is None:
         raise KeyError(f"unknown table {name}")
-    if fmt == "parquet":
-        raw = spark.read.parquet(table_path(base, name))
-    elif fmt == "csv":
-        raw = spark.read.option("header", True).csv(os.path.join(base, f"{name}.csv"))
-    elif fmt == "json":
-        raw = spark.read.json(os.path.join(base, f"{name}.json"))
-    else:
-        raise ValueError(f"unsupported format {fmt}")
-    return conform(raw, schema, name)
+    return schema
+
+
+def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One stored table from ``base`` (Parquet, CSV with header, or JSON lines)."""
+    return conform(_raw(spark, base, name, fmt), _schema_of(name), name)
+
+
+def cast_columns(raw: DataFrame, schema: T.StructType) -> list[str]:
+    """Declared columns whose stored type differs from the declared one (a cast runs)."""
+    stored = {f.name: f.dataType for f in raw.schema.fields}
+    return [f.name for f in schema.fields if f.name in stored and stored[f.name] != f.dataType]
 
 
 @dataclass(frozen=True)
 class RailTables:
-    """The seven tables of the rail store, read lazily."""
+    """The seven tables of the rail store, read lazily.
+
+    ``cast_columns`` names, per table, the columns whose stored type differs from the
+    declared one, so a load check only has to read those.
+    """
 
     trajet: DataFrame
     gare: DataFrame
@@ -63,6 +79,7 @@ class RailTables:
     ligne: DataFrame
     historique_import: DataFrame
     model_artifact: DataFrame
+    cast_columns: dict = field(default_factory=dict)
 
     def items(self):
         return [(name, getattr(self, name)) for name in RAIL_TABLES]
@@ -70,26 +87,36 @@ class RailTables:
 
 def load_tables(spark: SparkSession, base: str, fmt: str = "parquet") -> RailTables:
     """Read the seven rail tables from ``base`` with their declared schemas."""
-    return RailTables(**{name: read_table(spark, base, name, fmt) for name in RAIL_TABLES})
+    frames, casts = {}, {}
+    for name, schema in RAIL_TABLES.items():
+        raw = _raw(spark, base, name, fmt)
+        frames[name] = conform(raw, schema, name)
+        casts[name] = cast_columns(raw, schema)
+    return RailTables(**frames, cast_columns=casts)
 
 
 def load_report(tables: RailTables) -> DataFrame:
     """One row per table: rows read, declared columns, rows with a null first column.
 
-    Each table is scanned once (a single global aggregate), and the counts force every
-    value through its declared-type cast, so a bad value fails here.
+    Each table is scanned once (a single global aggregate). Columns stored with another
+    type than the declared one are read in full so their ANSI casts run on every value
+    and a bad value fails here; the other columns are pruned from the scan.
     """
     rows = []
     for name, df in tables.items():
         first = df.columns[0]
-        # Touch every column so the ANSI casts run on every value.
-        touched = F.count_if(F.greatest(*[F.isnull(c).cast("int") for c in df.columns]) >= 0)
+        casted = tables.cast_columns.get(name) if tables.cast_columns else list(df.columns)
+        checks = [F.count(F.col(c)).alias(f"_cast_{i}") for i, c in enumerate(casted or [])]
+        agg = df.agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col(first).isNull()).alias("n_null_first"),
+            *checks,
+        )
+        # Referencing the checks keeps Catalyst from pruning them (and their casts).
+        for i in range(len(checks)):
+            agg = agg.filter(F.col(f"_cast_{i}") >= 0)
         rows.append(
-            df.agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                F.count_if(F.col(first).isNull()).alias("n_null_first"),
-                touched.alias("_touched"),
-            ).select(
+            agg.select(
                 F.lit(name).alias("table_name"),
                 F.col("n_rows").cast("long"),
                 F.lit(len(df.columns)).cast("int").alias("n_columns"),

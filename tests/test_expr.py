@@ -36,3 +36,29 @@ def test_iso_and_parse(spark):
 def test_day_night_boundaries(spark):
     df = spark.createDataFrame([("17:59:59",), ("18:00:00",), ("02:00:00",), ("23:59:59",)], "h string")
     assert [r[0] for r in df.select(day_night(F.col("h"))).collect()] == ["jour", "nuit", "jour", "nuit"]
+
+
+def test_unreadable_value_fails_the_load(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from railyard.sources import schemas as S
+    from railyard.sources.tables import RailTables, cast_columns, conform, load_report
+
+    # A trip table sent as text, one duration not a number (made up for the test).
+    raw = spark.createDataFrame(
+        [("t1", "s", None, "08:00:00", "09:00:00", "60", None, None, "A", "B", "O1"),
+         ("t2", "s", None, "08:00:00", "09:00:00", "abc", None, None, "A", "B", "O1")],
+        ",".join(f"{f.name} string" for f in S.TRAJET.fields),
+    )
+    frames = {name: spark.createDataFrame([], schema) for name, schema in S.RAIL_TABLES.items()}
+    frames["trajet"] = conform(raw, S.TRAJET, "trajet")
+    casts = {name: [] for name in S.RAIL_TABLES}
+    casts["trajet"] = cast_columns(raw, S.TRAJET)
+    assert "duree_minutes" in casts["trajet"]
+    with pytest.raises(PySparkException):
+        load_report(RailTables(**frames, cast_columns=casts)).collect()
+    ok = raw.filter("id_trajet = 't1'")
+    frames["trajet"] = conform(ok, S.TRAJET, "trajet")
+    row = load_report(RailTables(**frames, cast_columns=casts)).filter("table_name = 'trajet'").first()
+    assert (row.n_rows, row.n_columns, row.n_null_first) == (1, 11, 0)
