@@ -36,7 +36,11 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-def _raw(spark: SparkSession, base: str, name: str, fmt: str) -> DataFrame:
+def _raw(spark: SparkSession, base: str, name: str, fmt: str, options: dict | None = None) -> DataFrame:
+    if fmt == "jdbc":
+        # ``base`` is the JDBC URL; ``options`` carries user, password, driver, and
+        # partitioning (partitionColumn, lowerBound, upperBound, numPartitions).
+        return spark.read.format("jdbc").option("url", base).option("dbtable", name).options(**(options or {})).load()
     if fmt == "parquet":
         return spark.read.parquet(table_path(base, name))
     if fmt == "csv":
@@ -53,9 +57,10 @@ def _schema_of(name: str) -> T.StructType:
     return schema
 
 
-def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One stored table from ``base`` (Parquet, CSV with header, or JSON lines)."""
-    return conform(_raw(spark, base, name, fmt), _schema_of(name), name)
+def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """One stored table from ``base``: a folder of Parquet, CSV (with header) or JSON-lines
+    files, or a JDBC URL (``fmt='jdbc'``) with connection ``options``."""
+    return conform(_raw(spark, base, name, fmt, options), _schema_of(name), name)
 
 
 def cast_columns(raw: DataFrame, schema: T.StructType) -> list[str]:
@@ -85,11 +90,12 @@ class RailTables:
         return [(name, getattr(self, name)) for name in RAIL_TABLES]
 
 
-def load_tables(spark: SparkSession, base: str, fmt: str = "parquet") -> RailTables:
-    """Read the seven rail tables from ``base`` with their declared schemas."""
+def load_tables(spark: SparkSession, base: str, fmt: str = "parquet", options: dict | None = None) -> RailTables:
+    """Read the seven rail tables from ``base`` with their declared schemas (files, or a
+    database through JDBC with ``fmt='jdbc'``)."""
     frames, casts = {}, {}
     for name, schema in RAIL_TABLES.items():
-        raw = _raw(spark, base, name, fmt)
+        raw = _raw(spark, base, name, fmt, options)
         frames[name] = conform(raw, schema, name)
         casts[name] = cast_columns(raw, schema)
     return RailTables(**frames, cast_columns=casts)

@@ -125,3 +125,17 @@ def test_logistic_laws_and_bundle_round_trip(spark, features):
     assert all(max(abs(a - b) for a, b in zip(again[r.id_trajet], r.proba)) == 0 for r in scored)
     with pytest.raises(IncompleteBundleError):
         load_bundle(spark, os.path.join(work_dir(spark), "test-bundles", uuid.uuid4().hex))
+
+
+def test_lower_case_code_encodes_as_unknown(spark, features):
+    train = features.filter(F.col(SPLIT) == "train")
+    prep = fit_preparation(train)
+    assert "FR" in prep.categories["code_pays_dep"]
+    row = spark.createDataFrame(
+        [(100.0, 8.0, 0, 0, "fr", "FR")],
+        "duree_minutes double, heure_decimale double, is_nuit int, is_transfrontalier int, "
+        "code_pays_dep string, code_pays_arr string",
+    ).select(prep.feature_array().alias("f")).first().f
+    n_dep = len(prep.categories["code_pays_dep"])
+    assert sum(row[4:4 + n_dep]) == 0.0  # 'fr' is not 'FR'
+    assert sum(row[4 + n_dep:]) == 1.0
