@@ -65,7 +65,11 @@ FEATURES_VEC = "_fv"
 
 
 def training_frame(prep: Preparation, train: DataFrame) -> DataFrame:
-    """Encoded features as a vector, label index and balancing weight, cached."""
+    """Encoded features as a vector, label index and balancing weight, cached.
+
+    The frame keeps the input's partitioning: per-class boosters and search folds are
+    fitted concurrently, so small inputs already fill the cores fit by fit.
+    """
     weighted = with_weights(train)
     return weighted.select(
         array_to_vector(prep.feature_array()).alias(FEATURES_VEC),
@@ -91,7 +95,7 @@ class FittedModel:
         if self.family == "boosted":
             cols = []
             for i, m in enumerate(self.models):
-                scored = m.transform(scored.withColumnRenamed(FEATURES_VEC, FEATURES_VEC)).withColumn(
+                scored = m.transform(scored).withColumn(
                     f"_p{i}", vector_to_array("probability")[1]
                 ).drop("probability", "rawPrediction", "prediction")
                 cols.append(F.col(f"_p{i}"))
@@ -144,13 +148,19 @@ def _forest_features(value) -> str:
 
 def _fit_forest(data: DataFrame, params: dict, n_classes: int):
     depth = params.get("max_depth")
+    # Forest levels are compute-bound (histograms for every tree): spread the rows over
+    # at least the cluster's default parallelism. Node ids are cached so deep trees do
+    # not re-walk every row from the root at each level.
+    parallelism = data.sparkSession.sparkContext.defaultParallelism
+    if data.rdd.getNumPartitions() < parallelism:
+        data = data.repartition(parallelism)
     rf = RandomForestClassifier(
         featuresCol=FEATURES_VEC, labelCol="label", weightCol="weight",
         numTrees=int(params["n_estimators"]),
         maxDepth=MLLIB_MAX_DEPTH if depth is None else min(int(depth), MLLIB_MAX_DEPTH),
         minInstancesPerNode=int(params.get("min_samples_leaf", 1)),
         featureSubsetStrategy=_forest_features(params.get("max_features", "sqrt")),
-        seed=SEED, maxMemoryInMB=1024,
+        seed=SEED, maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
     )
     return [rf.fit(data)]
 
