@@ -5,7 +5,6 @@ Everything here is a built-in Spark expression, so it stays inside whole-stage c
 
 from __future__ import annotations
 
-import re
 from datetime import datetime, timezone
 
 from pyspark.sql import Column

@@ -17,7 +17,6 @@ feature columns, adding ``proba`` (model class order) and ``prediction``.
 
 from __future__ import annotations
 
-import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -111,9 +110,6 @@ class FittedModel:
         scored = scored.drop(FEATURES_VEC)
         return scored.withColumn("prediction", argmax(F.col("proba"), self.classes))
 
-    def params_json(self) -> str:
-        return json.dumps(self.params, sort_keys=True)
-
 
 def argmax(proba: Column, classes: list[str]) -> Column:
     """The class of the highest probability, the first in class order on a tie."""
