@@ -209,27 +209,26 @@ def top_links(tables: RailTables, limit: int = 10, cutoff: str = NIGHT_CUTOFF) -
         F.sum("duree_minutes").alias("dur"),
         F.count_if(day_night("heure_depart", cutoff) == "jour").alias("n_jour"),
     )
-    stations = tables.gare.select("id_gare")
-    per_id = per_id.join(
-        stations.withColumnRenamed("id_gare", "id_gare_depart"), "id_gare_depart", "left_semi"
-    ).join(stations.withColumnRenamed("id_gare", "id_gare_arrivee"), "id_gare_arrivee", "left_semi")
     ops = fixed_dimension(tables.operateur.select(F.col("id_operateur").alias("_oid"), F.col("nom").alias("operateur")))
     named = per_id.join(ops, per_id["id_operateur"] == ops["_oid"], "left")
     # Null and orphan operator ids merge into one group with a null name.
     links = named.groupBy("id_gare_depart", "id_gare_arrivee", "operateur").agg(
         F.sum("n").alias("trajets"), F.sum("dur").alias("dur"), F.sum("n_jour").alias("n_jour")
     )
+    # Stations join the aggregated links (inner: both stations must exist). Catalyst
+    # would push a semi join below the aggregate onto every trip; an inner join that
+    # also brings the station fields stays above it.
+    dep = station_fields(tables.gare, "depart")
+    arr = station_fields(tables.gare, "arrivee")
+    links = links.join(dep, links["id_gare_depart"] == dep["depart_id_gare"], "inner").join(
+        arr, links["id_gare_arrivee"] == arr["arrivee_id_gare"], "inner"
+    )
     order = [
         F.col("trajets").desc(), F.col("id_gare_depart").asc(), F.col("id_gare_arrivee").asc(),
         F.col("operateur").asc_nulls_last(),
     ]
     top = ranked(links, order, limit)
-    dep = station_fields(tables.gare, "depart")
-    arr = station_fields(tables.gare, "arrivee")
-    out = top.join(dep, top["id_gare_depart"] == dep["depart_id_gare"], "inner").join(
-        arr, top["id_gare_arrivee"] == arr["arrivee_id_gare"], "inner"
-    )
-    return out.select(
+    return top.select(
         "rank", "depart_id_gare", "depart_nom", "depart_ville", "depart_code_pays",
         "arrivee_id_gare", "arrivee_nom", "arrivee_ville", "arrivee_code_pays", "operateur",
         F.col("trajets").cast("long"),
