@@ -155,3 +155,25 @@ def test_empty_tables(spark, net):
     assert N.compare_day_night(empty.trajet).count() == 4
     assert N.co2_totals(empty.trajet).first() == (0.0, 0.0)
     assert T.count_trips(T.enrich_trips(empty)).first() == (0, 0, 15)
+
+
+def test_line_directory_and_operators(net):
+    all_lines = {r.id_ligne: (r.nb_trajets, r.duree_moyenne_minutes) for r in G.line_directory(net).collect()}
+    assert all_lines == {"L1": (3, 125), "L2": (2, 330), "L3": (0, 0)}
+    by_op = {r.id_ligne: r.nb_trajets for r in G.line_directory(net, id_operateur="O1").collect()}
+    assert by_op == {"L1": 2, "L2": 1}  # lines without O1 trips drop out
+    ops = {r.id_ligne: [o.id_operateur for o in r.operateurs] for r in G.line_operators(net).collect()}
+    assert ops == {"L1": ["O1", "O2"], "L2": ["O1"], "L3": []}
+    assert {r.id_ligne for r in G.line_directory(net, search="BERLIN").collect()} == {"L2"}
+
+
+def test_station_and_country_directories(net):
+    fr = [r.id_gare for r in G.station_directory(net, code_pays="fr").collect()]
+    assert fr == ["B", "A"]  # ordered by city: Lyon before Paris
+    countries = {r.code_pays: (r.nom_pays, r.nb_gares, r.nb_trajets_depart) for r in G.country_directory(net).collect()}
+    assert countries == {"DE": ("Allemagne", 1, 1), "FR": ("France", 2, 5), "IT": ("Italie", 1, 0)}
+    box = {r.id_gare for r in G.stations_in_bbox(net.gare, 45, 0, 50, 5).collect()}
+    assert box == {"A", "B"}
+    with pytest.raises(ValueError):
+        G.locations(net.localisation, code_pays="FRA")
+    assert [r.ville for r in G.locations(net.localisation, code_pays="fr").collect()] == ["Lyon", "Paris"]
