@@ -14,7 +14,8 @@ class FuzzyLexicon:
     needs them and kept, so most words cost one table lookup a letter and end after a few.
     Letters that no term has are one and the same letter to the automaton, which bounds the
     number of states by the lexicon. A term ending in ``$`` is a whole word; another one is a
-    stem that any word may start with.
+    stem that any word may start with. Misspellings count from ``fuzzy_from`` letters for whole
+    words and one more for stems, which are matched by more words.
     """
 
     def __init__(self, terms: list[str], fuzzy_from: int = 5) -> None:
@@ -23,9 +24,10 @@ class FuzzyLexicon:
         self.reach = [0]  # edits allowed at a node: 1 if a term long enough runs through it
         self.whole: dict[int, int] = {}
         self.stems: dict[int, int] = {}
+        self.fuzzy = [len(t) > fuzzy_from for t in self.terms]  # the closing mark is the whole word's one more
         for number, term in enumerate(self.terms):
             node, letters = 0, term.rstrip(END)
-            edits = int(len(letters) >= fuzzy_from)
+            edits = int(self.fuzzy[number])
             self.reach[0] = max(self.reach[0], edits)
             for letter in letters:
                 node = self.next[node].setdefault(letter, len(self.next))
@@ -35,7 +37,6 @@ class FuzzyLexicon:
                 self.reach[node] = max(self.reach[node], edits)
             (self.whole if term.endswith(END) else self.stems)[node] = number
         self.letters = {letter for node in self.next for letter in node}
-        self.fuzzy = [len(t.rstrip(END)) >= fuzzy_from for t in self.terms]
         self.states: list[dict[str, int]] = []
         self.numbers: dict[tuple, int] = {}
         self.at: list[tuple] = []

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railyard.llm.fuzzy import END, FuzzyLexicon
+from railyard.llm.minhash import shingle_hashes
 from railyard.llm.storage import stored
 
 # Whole-word insults that the lexicon always has.
@@ -40,7 +41,11 @@ def _quoted(text: str, start: int, end: int) -> bool:
 
 
 def hits(text: str | None, lexicon: FuzzyLexicon) -> set[tuple[int, int, bool]]:
-    """The kinds of hit in a text: (term, edits, whether every such hit is quoted)."""
+    """The clearest hits in a text: (term, edits, whether every such hit is quoted).
+
+    Exact terms outside quotations are clearest, then quoted ones, then misspellings. Weaker
+    hits beside clearer ones are left out, so that they are judged by texts that have no others.
+    """
     text = (text or "").lower()
     found = {word: hit for word in set(WORD.findall(text)) if (hit := lexicon.find(word))}
     if not found:
@@ -51,7 +56,8 @@ def hits(text: str | None, lexicon: FuzzyLexicon) -> set[tuple[int, int, bool]]:
             kind = (hit[1], hit[0])
             if quoted.get(kind, True):
                 quoted[kind] = _quoted(text, m.start(), m.end())
-    return {(*kind, q) for kind, q in quoted.items()}
+    clearest = min((edits, q) for (_, edits), q in quoted.items())
+    return {(term, edits, q) for (term, edits), q in quoted.items() if (edits, q) == clearest}
 
 
 @dataclass
@@ -104,24 +110,28 @@ def choose_terms(counts: dict[str, int]) -> list[str]:
 
 
 def fit_toxicity(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                 rows: int = 20_000, support: int = 3, precision: float = 0.9) -> ToxicityModel:
+                 rows: int = 20_000, support: int = 10, precision: float = 0.9) -> ToxicityModel:
     """Learn from at most ``rows`` labelled texts, those with the smallest hash of their key.
 
     ``labels`` has the key and ``toxic`` (0 or 1; null rows are left out, and of repeated keys
     the largest label counts). A term must occur in ``support`` toxic texts, and in one of
-    every 300, and at least ``precision`` of the texts with it must be toxic. Without any labels the model
-    has the common insults alone.
+    every 50, and at least ``precision`` of the texts with it must be toxic: so many do not
+    agree by chance, though a text has thousands of stems. Without any labels the model has the
+    common insults alone.
     """
     chosen = (
         labels.where(F.col("toxic").isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64(key)).limit(rows)
     )
-    sample = stored(df.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).select("text", "toxic"), "toxicity-sample")
+    labelled = df.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key)
+    # Near copies mostly share their smallest shingle hash; one of them speaks for all.
+    alike = labelled.groupBy(F.array_min(shingle_hashes(F.col("text")))).agg(F.min(F.struct("text", "toxic")).alias("one"))
+    sample = stored(alike.select("one.*"), "toxicity-sample")
     toxic = sample.where("toxic = 1").count()
     found = (
         sample.mapInPandas(_stem_counts, "stem string, toxic long, clean long")
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= max(support, toxic // 300)) & (F.col("toxic") >= precision * (F.col("toxic") + F.col("clean"))))
+        .where((F.col("toxic") >= max(support, toxic // 50)) & (F.col("toxic") >= precision * (F.col("toxic") + F.col("clean"))))
         .collect()
     )
     terms = sorted({i + END for i in INSULTS} | set(choose_terms({r["stem"]: r["toxic"] for r in found})))

@@ -36,7 +36,7 @@ def test_lexicon_finds_what_edit_distance_finds():
             plain = term.rstrip("$")
             starts = [word] if term.endswith("$") else [word[:n] for n in range(len(word) + 1)]
             best = min(distance(s, plain) for s in starts)
-            if best <= (len(plain) >= 5):
+            if best <= (len(term) >= 6):
                 edits.append(best)
         found = lexicon.find(word)
         assert (found[0] if found else None) == min(edits, default=None), word
