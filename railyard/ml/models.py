@@ -9,7 +9,7 @@
   fitted on class-versus-rest labels and the class probabilities are normalised to sum
   to 1. The per-class boosters are fitted concurrently.
 * ``mlp``: a small neural network; MLlib's perceptron takes no row weights, so classes
-  are balanced by sampling each class to the same expected size.
+  are balanced by repeating the rows of smaller ones.
 
 Every fitted model keeps its ``Preparation`` and scores any DataFrame with the six
 feature columns, adding ``proba`` (model class order) and ``prediction``.
@@ -179,9 +179,12 @@ def _fit_boosted(data: DataFrame, params: dict, n_classes: int):
 
 def _fit_mlp(data: DataFrame, params: dict, n_classes: int):
     counts = {int(r["label"]): r["count"] for r in data.groupBy("label").count().collect()}
-    smallest = min(counts.values())
-    fractions = {float(k): smallest / v for k, v in counts.items()}
-    balanced = data.sampleBy("label", fractions, seed=SEED)
+    largest = max(counts.values())
+    # Every row stays; those of smaller classes are repeated until the classes are equally large.
+    times = F.element_at(F.create_map(*[F.lit(x) for k, v in counts.items() for x in (float(k), largest / v)]), F.col("label"))
+    chance = F.pmod(F.xxhash64(F.lit(SEED), vector_to_array(FEATURES_VEC)), F.lit(1 << 20)) / float(1 << 20)
+    copies = F.floor(times + chance).cast("int")
+    balanced = data.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
     n_features = len(data.first()[FEATURES_VEC])
     mlp = MultilayerPerceptronClassifier(
         featuresCol=FEATURES_VEC, labelCol="label", layers=[n_features, *params["hidden"], n_classes],

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -61,6 +62,11 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+def no_such_path(error: AnalysisException) -> bool:
+    """Whether reading failed because nothing has been written at the path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the working folder."""
     return os.path.join(work_dir(spark), job, uuid.uuid4().hex)

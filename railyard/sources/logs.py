@@ -29,7 +29,7 @@ PREDICT_LOGGER = "routers.predict"
 
 
 def _utc_text_time(date_time: Column, millis: Column) -> Column:
-    return F.to_timestamp(F.concat(date_time, F.lit("."), millis, F.lit("Z")), "yyyy-MM-dd HH:mm:ss.SSSX")
+    return F.try_to_timestamp(F.concat(date_time, F.lit("."), millis, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss.SSSX"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     v = F.col("value")
     j = F.from_json(v, JSON_RECORD)
     is_json = F.ltrim(v).startswith("{") & j.isNotNull()
-    json_ts = F.to_timestamp(j["timestamp"])
+    json_ts = F.try_to_timestamp(j["timestamp"])
     json_ok = is_json & json_ts.isNotNull() & j["event"].isin(EVENTS)
 
     date_time = F.regexp_extract(v, TEXT_LINE, 1)
