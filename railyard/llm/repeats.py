@@ -143,25 +143,26 @@ def repeated_windows(df: DataFrame, encode: Callable[[str | None], np.ndarray],
         piece = np.repeat(np.arange(len(units)), counts)
         inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
         number = classes(np.concatenate(units), offsets[piece] + inside)
-        text = group.groupby(["doc", "row"]).ngroup().to_numpy()  # in the order of the texts
-        start = (text[piece] << 32) + group["start"].to_numpy()[piece] + inside
+        text = group.groupby(["first_doc", "first_row"]).ngroup().to_numpy()  # in the order of the texts
+        start = (text[piece] << 32) + group["first_start"].to_numpy()[piece] + inside
         least, most = np.full(number.max() + 1, 2**62), np.full(number.max() + 1, -1)
         np.minimum.at(least, number, start)
         np.maximum.at(most, number, start)
         flags = start > least[number] if first_stays else most[number] > least[number]
         runs = [flagged_runs(f, window) for f in np.split(flags, np.cumsum(counts)[:-1])]
-        return pd.DataFrame({
-            "group": group["group"], "hash": group["hash"],
-            "starts": [[r[0] for r in x] for x in runs], "ends": [[r[1] for r in x] for x in runs]})
-
-    searched = (
-        alike.select("group", "hash", "first.*", "piece", F.pmod(F.xxhash64("group"), F.lit(groups)).alias("part"))
-        .groupBy("part").applyInPandas(search, "group long, hash long, starts array<int>, ends array<int>")
+        found = group[["group", "hash", "first_doc", "first_row", "first_start", "several"]].assign(
+            starts=[[r[0] for r in x] for x in runs], ends=[[r[1] for r in x] for x in runs])
+        return found[group["several"] | found["starts"].astype(bool)]
+
+    first = [F.col(f"first.{c}").alias(f"first_{c}") for c in ("doc", "row", "start")]
+    known = (
+        alike.select("group", "hash", *first, (F.col("first") != F.col("last")).alias("several"), "piece",
+                     F.pmod(F.xxhash64("group"), F.lit(groups)).alias("part"))
+        .groupBy("part").applyInPandas(
+            search, "group long, hash long, first_doc long, first_row long, first_start int, several boolean, starts array<int>, ends array<int>")
     )
-    known = alike.select("group", "hash", "first", "last").join(searched, ["group", "hash"])
-    known = known.where("first <> last or size(starts) > 0")
     # Of equal pieces all windows are repeated; only a first one that stays is searched.
-    whole = F.col("first") != (at if first_stays else F.col("last"))
+    whole = at != F.struct("first_doc", "first_row", "first_start") if first_stays else F.col("several")
     runs = F.when(whole, F.array(F.struct(F.lit(0).alias("start"), F.col("length").alias("end")))).otherwise(
         F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end")))
     ranges = held.drop("piece", "text").join(known, ["group", "hash"]).select(
