@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.expr import iso_utc, nonempty, parse_instant_utc, round_half_even
@@ -85,3 +85,23 @@ def latest_import(imports: DataFrame) -> DataFrame:
         F.col("r.statut").alias("statut"),
         F.coalesce(F.col("r.nb_lignes_importees"), F.lit(0)).cast("int").alias("nb_lignes_importees"),
     )
+
+
+def import_gaps(imports: DataFrame, threshold_hours: float) -> DataFrame:
+    """Pairs of consecutive successful runs more than ``threshold_hours`` apart.
+
+    Runs are ordered month by month; the first run of each month, a short list, tells what
+    follows the month before. So no task sorts the whole history.
+    """
+    run = F.struct(F.col("date_import").alias("fin"), F.col("id_import").alias("id"))
+    runs = imports.filter(F.lower("statut").isin(SUCCESS)).select(
+        "id_import", "date_import", F.trunc("date_import", "month").alias("_month"), run.alias("_run"))
+    months = runs.groupBy("_month").agg(F.min("_run").alias("_first"))
+    months = months.select("_month", F.lead("_first").over(Window.orderBy("_month")).alias("_after"))
+    following = F.coalesce(F.lead("_run").over(Window.partitionBy("_month").orderBy("_run")), F.col("_after"))
+    gaps = runs.join(F.broadcast(months), "_month").select("id_import", "date_import", following.alias("_next"))
+    length = F.timestamp_diff("MICROSECOND", F.col("date_import"), F.col("_next.fin"))
+    return gaps.filter(length > threshold_hours * 3_600_000_000).select(
+        F.col("id_import").alias("id_import_avant"), F.col("_next.id").alias("id_import_apres"),
+        F.col("date_import").alias("debut"), F.col("_next.fin").alias("fin"), (length / 3_600_000_000).alias("duree_heures"),
+    )

@@ -245,3 +245,22 @@ def legacy_emissions(tables: RailTables) -> DataFrame:
         F.col("trajets").alias("nb_trajets"),
         F.lit(None).cast("double").alias("emission_moyenne_kg"),
     )
+
+
+def station_pair_emissions(tables: RailTables, cutoff: str = NIGHT_CUTOFF) -> DataFrame:
+    """Trips and CO2 of every directed station pair, day and night departures apart.
+
+    Trips are summed per pair before the stations are joined, so a busy station costs one row
+    per pair and not one per trip.
+    """
+    pairs = tables.trajet.groupBy("id_gare_depart", "id_gare_arrivee", day_night("heure_depart", cutoff).alias("type")).agg(
+        F.count(F.lit(1)).alias("trajets"), F.sum("emission_co2_kg").alias("_co2"), F.count("emission_co2_kg").alias("_known")
+    )
+    dep, arr = station_fields(tables.gare, "depart"), station_fields(tables.gare, "arrivee")
+    total = F.coalesce(F.col("_co2").cast("double"), F.lit(0.0))
+    return (
+        pairs.join(dep, pairs["id_gare_depart"] == dep["depart_id_gare"])
+        .join(arr, pairs["id_gare_arrivee"] == arr["arrivee_id_gare"])
+        .select(*dep.columns, *arr.columns, "type", "trajets", total.alias("co2_total_kg"),
+                F.coalesce(F.try_divide(total, F.col("_known")), F.lit(0.0)).alias("co2_moyen_kg"))
+    )

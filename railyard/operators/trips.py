@@ -236,6 +236,20 @@ def count_trips(trips: DataFrame, limit: int = 15) -> DataFrame:
     )
 
 
+def count_enriched(tables: RailTables, limit: int = 15) -> DataFrame:
+    """``count_trips`` of all enriched trips, without enriching them.
+
+    Only the stations decide which trips are kept, and trips are counted per station pair first.
+    """
+    check_page(1, limit)
+    pairs = tables.trajet.groupBy("id_gare_depart", "id_gare_arrivee").agg(F.count(F.lit(1)).alias("n"))
+    known = pairs.join(tables.gare.select(F.col("id_gare").alias("id_gare_depart")), "id_gare_depart").join(
+        tables.gare.select(F.col("id_gare").alias("id_gare_arrivee")), "id_gare_arrivee")
+    total = F.coalesce(F.sum("n"), F.lit(0)).cast("long")
+    return known.agg(total.alias("total")).select(
+        "total", F.ceil(F.col("total") / F.lit(limit)).cast("long").alias("total_pages"), F.lit(limit).cast("int").alias("limit"))
+
+
 def trip_list(enriched: DataFrame, search: str | None = None, page: int = 1, limit: int = 15, **filters) -> DataFrame:
     """Filter and search enriched trips, then one page with the total and page count."""
     check_page(page, limit)

@@ -54,3 +54,19 @@ LATEST_IMPORT_SQL = f"""
 SELECT {_ISO} AS date_import_iso, statut, nb_lignes_importees
 FROM historique_import ORDER BY date_import DESC, id_import DESC LIMIT 1
 """
+
+
+def import_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Periods of more than 24 hours between consecutive successful import runs."""
+    return ops.import_gaps(read_table(spark, base, "historique_import"), threshold_hours=24)
+
+
+IMPORT_GAPS_SQL = """
+WITH runs AS (
+  SELECT id_import AS id_import_avant, lead(id_import) OVER w AS id_import_apres, date_import AS debut,
+         lead(date_import) OVER w AS fin
+  FROM historique_import WHERE lower(statut) IN ('succès', 'succes') WINDOW w AS (ORDER BY date_import, id_import)
+)
+SELECT *, date_diff('microsecond', debut, fin) / 3600000000.0::DOUBLE AS duree_heures FROM runs
+WHERE date_diff('microsecond', debut, fin) > 24 * 3600000000
+"""

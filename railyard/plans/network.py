@@ -219,3 +219,19 @@ SELECT o.id_operateur, o.nom AS operateur, count(*) AS nb_trajets, CAST(NULL AS
 FROM trajet t JOIN operateur o ON t.id_operateur = o.id_operateur
 GROUP BY o.id_operateur, o.nom ORDER BY nb_trajets DESC, o.id_operateur
 """
+
+
+def station_pair_emissions(spark: SparkSession, base: str) -> DataFrame:
+    """Trips and CO2 of every directed station pair, split into day and night departures."""
+    return ops.station_pair_emissions(load_tables(spark, base))
+
+
+STATION_PAIR_EMISSIONS_SQL = """
+SELECT d.id_gare AS depart_id_gare, d.nom_officiel AS depart_nom, d.ville AS depart_ville, d.code_pays AS depart_code_pays,
+       a.id_gare AS arrivee_id_gare, a.nom_officiel AS arrivee_nom, a.ville AS arrivee_ville, a.code_pays AS arrivee_code_pays,
+       CASE WHEN heure_depart < '18:00:00' THEN 'jour' ELSE 'nuit' END AS type, count(*) AS trajets,
+       coalesce(sum(emission_co2_kg)::DOUBLE, 0) AS co2_total_kg,
+       coalesce(sum(emission_co2_kg)::DOUBLE / nullif(count(emission_co2_kg), 0), 0) AS co2_moyen_kg
+FROM trajet t JOIN gare d ON d.id_gare = t.id_gare_depart JOIN gare a ON a.id_gare = t.id_gare_arrivee
+GROUP BY ALL
+"""

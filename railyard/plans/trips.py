@@ -87,7 +87,7 @@ SELECT * FROM (
 
 def count_trips(spark: SparkSession, base: str) -> DataFrame:
     """Enriched trips and the pages of 15 they fill."""
-    return ops.count_trips(ops.enrich_trips(load_tables(spark, base)), limit=15)
+    return ops.count_enriched(load_tables(spark, base), limit=15)
 
 
 COUNT_TRIPS_SQL = f"""
