@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.llm import decontamination, mixing, sharding, simhash, toxicity
@@ -36,16 +36,23 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFram
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
+def packed(docs: DataFrame, size: Column) -> DataFrame:
+    """The columns that mixing and sharding read, with the document as one ``doc`` column.
+
+    So no column of the documents can clash with one that those operators add.
+    """
+    return docs.select("doc_id", "source", size.alias("size"), F.struct(*docs.columns).alias("doc"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
-    """Documents as often as the mix takes them, in its order."""
-    queued = mixing.fair_queue(docs.withColumn("size", mixing.word_count(F.col("text"))), SOURCE_WEIGHTS)
-    return mixing.mixed(queued).select(docs.columns)
+    """Documents as often as the mix takes them, in its order; those without words go."""
+    return mixing.mixed(mixing.fair_queue(packed(docs, mixing.word_count(F.col("text"))), SOURCE_WEIGHTS)).select("doc.*")
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
-    """Every document with its shard and its place there."""
-    sized = docs.withColumn("size", text_bytes(F.col("text")))
-    return sharding.assign_shards(sized, "doc_id", "size", SHARDS)
+    """Every document with its ``shard`` and its ``slot`` there, which replace columns of these names."""
+    sized = packed(docs.drop("shard", "slot"), text_bytes(F.col("text")))
+    return sharding.assign_shards(sized, "doc_id", "size", SHARDS).select("doc.*", "shard", "slot")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -32,7 +32,7 @@ WORD = re.compile(r"\w+")
 OPENED = re.compile(r"""(^|[\s(])["“„«'‘][^"“”„«»\n]*$""")
 CLOSED = re.compile(r"""[^"“”„«»\n]*?["”“»'’](?!\w)""")
 WINDOW = 60  # characters on either side in which a quotation must open and close
-SHORTEST_STEM = 4
+SHORTEST_STEM, LONGEST_STEM = 4, 24  # letters; longer runs are links or data, not terms
 
 
 def _quoted(text: str, start: int, end: int) -> bool:
@@ -79,12 +79,10 @@ def _stem_counts(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         counts = (Counter(), Counter())
         for text, toxic in zip(frame["text"], frame["toxic"], strict=True):
-            words = set(WORD.findall((text or "").lower()))
-            counts[toxic].update({w[:n] for w in words for n in range(SHORTEST_STEM, len(w) + 1)} | {w + END for w in words if len(w) >= SHORTEST_STEM})
-        stems = list(counts[1])  # what only clean texts use is never a term
-        yield pd.DataFrame({"stem": stems, "toxic": [counts[1][s] for s in stems], "clean": 0})
-        stems = list(counts[0])
-        yield pd.DataFrame({"stem": stems, "toxic": 0, "clean": [counts[0][s] for s in stems]})
+            words = {w for w in WORD.findall((text or "").lower()) if SHORTEST_STEM <= len(w) <= LONGEST_STEM}
+            counts[toxic].update({w[:n] for w in words for n in range(SHORTEST_STEM, len(w) + 1)} | {w + END for w in words})
+        if stems := list(counts[0] | counts[1]):
+            yield pd.DataFrame({"stem": stems, "toxic": [counts[1][s] for s in stems], "clean": [counts[0][s] for s in stems]})
 
 
 def choose_terms(counts: dict[str, int]) -> list[str]:
