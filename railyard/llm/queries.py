@@ -73,25 +73,16 @@ def document_shards(spark: SparkSession, base_path: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
-def _digests(docs: DataFrame, found: DataFrame, unchanged: Column) -> DataFrame:
-    """``found`` with ``kept_sha256``: of ``kept``, or of the ``unchanged`` text where nothing was removed."""
-    digests = docs.select("doc_id", F.sha2(unchanged, 256).alias("whole"))
-    return found.join(digests, "doc_id").withColumn("kept_sha256", F.coalesce(F.sha2("kept", 256), "whole")).drop("kept", "whole")
-
-
 def repeated_bytes(spark: SparkSession, base_path: str) -> DataFrame:
     """What is left of every document without 100-byte strings that occurred earlier."""
-    docs = read(spark, base_path, "documents").select("doc_id", "text")
-    found = suffix_array.remove_repeated_bytes(docs, "doc_id", "text")
-    return _digests(docs, found, F.coalesce("text", F.lit("")).cast("binary"))
+    found = suffix_array.remove_repeated_bytes(read(spark, base_path, "documents"), "doc_id", "text")
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
 
 
 def repeated_passages(spark: SparkSession, base_path: str) -> DataFrame:
     """What is left of every document without 35-word passages that occur more than once."""
-    docs = read(spark, base_path, "documents").select("doc_id", "text")
-    found = suffix_tree.remove_repeated_passages(docs, "doc_id", "text")
-    spaced = F.regexp_replace(F.btrim(F.coalesce("text", F.lit("")), F.lit("\t\n\x0b\f\r ")), mixing.WORDS.replace("^", ""), " ")
-    return _digests(docs, found, spaced.cast("binary"))
+    found = suffix_tree.remove_repeated_passages(read(spark, base_path, "documents"), "doc_id", "text")
+    return found.withColumn("kept_sha256", F.sha2(F.col("kept").cast("binary"), 256)).drop("kept")
 
 
 def near_duplicates(spark: SparkSession, base_path: str) -> DataFrame:

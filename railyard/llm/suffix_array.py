@@ -8,9 +8,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from railyard.llm.repeats import identified, kept, repeated_windows
+from railyard.llm.repeats import identified, kept, record_batches, repeated_windows
 
 RUN = 24  # bytes of an anchor
 
@@ -124,33 +123,31 @@ def equal_windows(text: np.ndarray, starts: np.ndarray, window: int) -> np.ndarr
 
 
 def remove_repeated_bytes(df: DataFrame, key: str, text: str, window: int = 100) -> DataFrame:
-    """(key, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``) of every row.
+    """(key, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept``) of every row; ``kept`` is what remains.
 
     Texts are UTF-8 bytes, ordered by key. A byte goes if it lies in a string of ``window``
     bytes (at least 32) that also starts earlier, in a smaller key or before in the same text.
-    ``kept`` is null where nothing was removed, and else the remaining bytes joined. Null texts
-    count as empty. Rows with equal key and text are one text and share its result; a null key
-    comes before all others. Other columns are not looked at.
+    Null texts count as empty. Rows with equal key and text are one text and share its result;
+    a null key comes before all others. Other columns are not looked at.
     """
     def encode(body: str | None) -> np.ndarray:
         return np.frombuffer((body or "").encode(), np.uint8)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, row, body, ranges in zip(*[batch.column(i).to_pylist() for i in range(4)], strict=True):
-                data = encode(body)
-                stays = kept(len(data), ranges)
-                spans = int(np.count_nonzero(np.diff(np.concatenate([[1], stays.astype(np.int8)])) == -1))
-                rows.append((doc, row, int((~stays).sum()), spans, data[stays].tobytes()))
-            types = [pa.int64()] * 4 + [pa.binary()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)] if rows else [pa.array([], t) for t in types],
-                names=["doc", "row", "n_removed", "n_spans", "kept"])
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for name, body, ranges in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                    data = encode(body)
+                    stays = kept(len(data), ranges)
+                    spans = int(np.count_nonzero(np.diff(np.concatenate([[1], stays.astype(np.int8)])) == -1))
+                    yield name, len(data), int((~stays).sum()), spans, data[stays].tobytes()
+
+        types = {"key": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
+        yield from record_batches(rows(), pa.schema(types), 256)
 
     rows = identified(df, key, text)
-    found = repeated_windows(rows.drop("key"), encode, window, RUN, lambda t, s: equal_windows(t, s, window), first_stays=True)
-    changed = found.mapInArrow(strip, "doc long, row long, n_removed long, n_spans long, kept binary")
-    return rows.select("key", "doc", "row", F.octet_length("text").cast("long").alias("n_bytes")).join(changed, ["doc", "row"], "left").select(
-        F.col("key").alias(key), "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), "kept")
+    found = repeated_windows(rows, encode, window, RUN, lambda t, s: equal_windows(t, s, window), first_stays=True)
+    return (
+        rows.join(found, ["doc", "row"], "left").select("key", "text", "ranges")
+        .mapInArrow(strip, "key long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("key", key)
+    )

@@ -1,7 +1,8 @@
 """Removes word passages that occur more than once, by prefix-partitioned suffix trees.
 
 The suffixes of the corpus are split by a shared prefix of words, a longer one where the prefix
-is frequent, so that each group's subtree fits in memory. A subtree is held level by level:
+is frequent, so that each group's subtree fits in memory. Where even that is not enough, the
+prefix is the whole window and its leaves are only counted. A subtree is held level by level:
 suffixes with equal first words share a node, and each level joins the nodes of two shorter
 ones. A node as deep as the window with more than one leaf is a repeated passage.
 """
@@ -9,15 +10,14 @@ ones. A node as deep as the window with more than one leaf is a repeated passage
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from railyard.llm.mixing import word_count
-from railyard.llm.repeats import identified, kept, repeated_windows
+from railyard.llm.repeats import identified, kept, record_batches, repeated_windows
 
 PREFIX = 12  # words
 
@@ -44,31 +44,27 @@ def nodes_at_depth(units: np.ndarray, starts: np.ndarray, depth: int) -> np.ndar
 
 
 def remove_repeated_passages(df: DataFrame, key: str, text: str, window: int = 35) -> DataFrame:
-    """(key, ``n_words``, ``n_removed``, ``kept``) of every row.
-
-    ``kept`` is null where nothing was removed, and else the remaining words joined by single
-    spaces.
+    """(key, ``n_words``, ``n_removed``, ``kept``) of every row; ``kept`` joins what remains by single spaces.
 
     A word goes if it lies in a run of ``window`` words (at least 12) that also starts anywhere
-    else, in another text or the same one. Null texts have no words. Rows with equal key and text are one text and share its
-    result, so they do not repeat each other. Other columns are not looked at.
+    else, in another text or the same one. Null texts have no words. Rows with equal key and
+    text are one text and share its result, so they do not repeat each other. Other columns are
+    not looked at.
     """
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for doc, row, body, ranges in zip(*[batch.column(i).to_pylist() for i in range(4)], strict=True):
-                all_words = words(body)
-                stays = kept(len(all_words), ranges)
-                left = b" ".join(w for w, stay in zip(all_words, stays.tolist(), strict=True) if stay)
-                rows.append((doc, row, int((~stays).sum()), left.decode()))
-            types = [pa.int64()] * 3 + [pa.string()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)] if rows else [pa.array([], t) for t in types],
-                names=["doc", "row", "n_removed", "kept"])
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for name, body, ranges in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                    all_words = words(body)
+                    stays = kept(len(all_words), ranges)
+                    yield name, len(all_words), int((~stays).sum()), b" ".join(compress(all_words, stays.tolist())).decode()
+
+        types = {"key": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "kept": pa.string()}
+        yield from record_batches(rows(), pa.schema(types), 256)
 
     rows = identified(df, key, text)
-    found = repeated_windows(rows.drop("key"), encode, window, PREFIX, lambda u, s: nodes_at_depth(u, s, window), first_stays=False)
-    changed = found.mapInArrow(strip, "doc long, row long, n_removed long, kept string")
-    counted = rows.select("key", "doc", "row", word_count(F.col("text")).alias("n_words"))
-    return counted.join(changed, ["doc", "row"], "left").select(
-        F.col("key").alias(key), "n_words", F.coalesce("n_removed", F.lit(0)).alias("n_removed"), "kept")
+    found = repeated_windows(rows, encode, window, PREFIX, lambda u, s: nodes_at_depth(u, s, window), first_stays=False)
+    return (
+        rows.join(found, ["doc", "row"], "left").select("key", "text", "ranges")
+        .mapInArrow(strip, "key long, n_words long, n_removed long, kept string").withColumnRenamed("key", key)
+    )

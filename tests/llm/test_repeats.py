@@ -54,16 +54,16 @@ def removed(rows, units, window, first_stays):
 @pytest.mark.parametrize("busy", [repeats.BUSY, 3])
 def test_bytes_that_occurred_earlier_go(spark, rows, busy, monkeypatch):
     monkeypatch.setattr(repeats, "BUSY", busy)
-    monkeypatch.setattr(repeats, "GROUP_BYTES", 20_000)
+    monkeypatch.setattr(repeats, "GROUP_UNITS", 20_000)
     df = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, start int, row string").repartition(4)
     found = remove_repeated_bytes(df, "doc_id", "text").collect()
     wanted = []
     for key, units, stays in removed(rows, lambda t: t.encode(), 100, first_stays=True):
         spans = sum(bool(not s and (not i or stays[i - 1])) for i, s in enumerate(stays))
         left = bytes(b for b, s in zip(units, stays, strict=True) if s)
-        wanted.append((str(key), len(units), int((~stays).sum()), spans, left if spans else None))
+        wanted.append((str(key), len(units), int((~stays).sum()), spans, left))
     assert sorted(map(repr, wanted)) == sorted(
-        repr((str(r["doc_id"]), r["n_bytes"], r["n_removed"], r["n_spans"], r["kept"] if r["kept"] is None else bytes(r["kept"]))) for r in found)
+        repr((str(r["doc_id"]), r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"]))) for r in found)
     assert remove_repeated_bytes(df.where("false"), "doc_id", "text").count() == 0
 
 
@@ -75,7 +75,7 @@ def test_passages_that_occur_twice_go(spark, rows, busy, monkeypatch):
     wanted = []
     for key, units, stays in removed(rows, lambda t: t.encode().split(), 35, first_stays=False):
         left = b" ".join(w for w, s in zip(units, stays, strict=True) if s).decode()
-        wanted.append((str(key), len(units), int((~stays).sum()), None if stays.all() else left))
+        wanted.append((str(key), len(units), int((~stays).sum()), left))
     assert sorted(map(repr, wanted)) == sorted(repr((str(r["doc_id"]), r["n_words"], r["n_removed"], r["kept"])) for r in found)
     assert remove_repeated_passages(df.where("false"), "doc_id", "text").count() == 0
 
