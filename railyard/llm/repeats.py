@@ -89,8 +89,9 @@ def record_batches(rows: Iterable[tuple], schema: pa.Schema, size: int) -> Itera
 def occurring_again(places: DataFrame, keys: list[str], first_stays: bool) -> DataFrame:
     """(doc, row, start, end) of places whose keys another place has too, or has earlier."""
     at = F.struct("doc", "row", "start")
-    shared = places.groupBy(*keys).agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first <> last")
-    found = places.join(shared.drop("last"), keys)
+    # Written first: Spark splits a hot key of a join only where no aggregate shares the join's stage.
+    shared = stored(places.groupBy(*keys).agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first <> last").drop("last"), "shared-keys")
+    found = places.join(shared, keys)
     if first_stays:
         found = found.where(at != F.col("first"))
     return found.select("doc", "row", "start", (F.col("start") + F.col("length")).alias("end"))
@@ -159,7 +160,7 @@ def repeated_windows(df: DataFrame, encode: Callable[[str | None], np.ndarray],
         return found.assign(start=found["start"].to_numpy() + inside[opens], end=found["start"].to_numpy() + inside[closes] + window)
 
     places = df.select("doc", "row", "text").mapInArrow(find, "anchor long, piece long, doc long, row long, start int, length int")
-    shared = places.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = stored(places.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     held = stored(places.join(shared, "anchor"), "shared-places")
     firsts = held.groupBy("anchor", "piece").agg(F.min(F.struct("doc", "row", "start", "length")).alias("at"))
     mixed = firsts.groupBy("anchor").count().where("count > 1")
