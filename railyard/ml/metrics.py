@@ -8,7 +8,7 @@ one-versus-rest AUC is a Mann-Whitney count over distinct scores with exact runn
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.ranking import running_sums
@@ -166,3 +166,30 @@ def metric_values(scored: DataFrame, classes: list[str], score_cols: list[str])
     """The three headline metrics as numbers (one small row to the driver)."""
     row = headline_metrics(scored, classes, score_cols).first()
     return {k: (float(row[k]) if row[k] is not None else None) for k in ("accuracy", "f1_macro", "roc_auc_ovr_weighted")}
+
+
+def headline_metrics_by(scored: DataFrame, keys: list[str], classes: list[str], score_cols: list[str]) -> DataFrame:
+    """``headline_metrics`` of every group of ``keys``, for many groups of bounded size."""
+    true, pred = F.col("y_true"), F.col("y_pred")
+    counts = scored.groupBy(*keys).agg(
+        F.avg((true == pred).cast("double")).alias("accuracy"),
+        F.array(*[
+            F.when(F.count_if((true == c) | (pred == c)) > 0,
+                   2 * F.count_if((true == c) & (pred == c)) / (F.count_if(true == c) + F.count_if(pred == c)))
+            for c in classes
+        ]).alias("_f1"),
+    )
+    seen = F.array_compact("_f1")
+    f1 = F.aggregate(seen, F.lit(0.0), lambda a, b: a + b) / F.size(seen)
+    long = scored.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("label"), F.col(s).alias("score"), (true == c).cast("long").alias("pos"))
+        for c, s in zip(classes, score_cols)
+    ])))
+    by_score = long.groupBy(*keys, "label", "score").agg(F.sum("pos").alias("npos"), F.sum(1 - F.col("pos")).alias("nneg"))
+    below = F.sum("nneg").over(Window.partitionBy(*keys, "label").orderBy("score")) - F.col("nneg") / 2
+    per = by_score.withColumn("_u", F.col("npos") * below).groupBy(*keys, "label").agg(
+        F.sum("npos").alias("p"), F.sum("nneg").alias("n"), F.sum("_u").alias("u"))
+    # A class that is absent, or alone, has no AUC.
+    auc = per.filter((F.col("p") > 0) & (F.col("n") > 0)).groupBy(*keys).agg(
+        (F.sum(F.col("u") / F.col("n")) / F.sum("p")).alias("roc_auc_ovr_weighted"))
+    return counts.select(*keys, "accuracy", f1.alias("f1_macro")).join(auc, keys, "left")

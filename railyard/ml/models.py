@@ -1,15 +1,13 @@
-"""Model families for the substitution classifier, fitted with MLlib.
+"""Model families for the substitution classifier.
 
-* ``logistic_regression``: weighted multinomial L2 regression. The penalty is stated as
-  an inverse strength C on the summed loss; MLlib averages the loss over the summed
+* ``logistic_regression``: MLlib's weighted multinomial L2 regression. The penalty is stated
+  as an inverse strength C on the summed loss; MLlib averages the loss over the summed
   weights, so ``regParam = 1 / (C * sum(w))`` gives the same optimum.
-* ``random_forest``: weighted forest; an unbounded depth is MLlib's maximum of 30, and
-  the minimum rows to split has no MLlib counterpart (the leaf minimum applies).
-* ``boosted``: MLlib's gradient-boosted trees are binary, so one booster per class is
-  fitted on class-versus-rest labels and the class probabilities are normalised to sum
-  to 1. The per-class boosters are fitted concurrently.
-* ``mlp``: a small neural network; MLlib's perceptron takes no row weights, so classes
-  are balanced by repeating the rows of smaller ones.
+* ``random_forest`` and ``boosted``: see ``railyard.ml.trees``. They learn from at most
+  ``TREE_ROWS`` rows, each class keeping its share, so one fit needs one task. The trees of
+  a forest are spread over tasks.
+* ``mlp``: MLlib's small neural network; it takes no row weights, so classes are balanced by
+  repeating the rows of smaller ones.
 
 Every fitted model keeps its ``Preparation`` and scores any DataFrame with the six
 feature columns, adding ``proba`` (model class order) and ``prediction``.
@@ -17,21 +15,20 @@ feature columns, adding ``proba`` (model class order) and ``prediction``.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.ml.prepare import LABEL, Preparation, with_weights
-from railyard.sources.schemas import CLASSES
+from railyard.ml import trees
+from railyard.ml.prepare import LABEL, Preparation, bounded_sample, with_weights
+from railyard.ml.trees import TreeModel
+from railyard.sources.schemas import CATEGORICAL_FEATURES, CLASSES, NUMERIC_FEATURES
 
 FAMILIES = ["logistic_regression", "random_forest", "boosted"]
 SEED = 42
@@ -59,16 +56,12 @@ FOREST_DEFAULT = {"n_estimators": 300, "max_depth": None, "min_samples_split": 2
 BOOSTED_DEFAULT = {"n_estimators": 200, "learning_rate": 0.1, "max_depth": 5, "subsample": 1.0, "colsample": 1.0}
 MLP_DEFAULT = {"hidden": [16, 8], "max_iter": 200}
 
-MLLIB_MAX_DEPTH = 30
+TREE_ROWS = 20_000
 FEATURES_VEC = "_fv"
 
 
 def training_frame(prep: Preparation, train: DataFrame) -> DataFrame:
-    """Encoded features as a vector, label index and balancing weight, cached.
-
-    The frame keeps the input's partitioning: per-class boosters and search folds are
-    fitted concurrently, so small inputs already fill the cores fit by fit.
-    """
+    """Encoded features as a vector, label index and balancing weight, cached."""
     weighted = with_weights(train)
     return weighted.select(
         array_to_vector(prep.feature_array()).alias(FEATURES_VEC),
@@ -90,24 +83,13 @@ class FittedModel:
 
     def score(self, df: DataFrame) -> DataFrame:
         """``df`` plus ``proba`` (array in model class order) and ``prediction``."""
-        scored = df.withColumn(FEATURES_VEC, array_to_vector(self.prep.feature_array()))
-        if self.family == "boosted":
-            cols = []
-            for i, m in enumerate(self.models):
-                scored = m.transform(scored).withColumn(
-                    f"_p{i}", vector_to_array("probability")[1]
-                ).drop("probability", "rawPrediction", "prediction")
-                cols.append(F.col(f"_p{i}"))
-            total = sum(cols[1:], cols[0])
-            n = float(len(cols))
-            proba = F.array(*[F.when(total > 0, c / total).otherwise(F.lit(1.0 / n)) for c in cols])
-            scored = scored.withColumn("proba", proba).drop(*[f"_p{i}" for i in range(len(cols))])
+        if self.family in trees.FITTERS:
+            scored = df.withColumn("proba", tree_probabilities(self.models[0], self.prep, df.sparkSession))
         else:
-            m = self.models[0]
-            scored = m.transform(scored).withColumn("proba", vector_to_array("probability")).drop(
-                "probability", "rawPrediction", "prediction"
+            scored = self.models[0].transform(df.withColumn(FEATURES_VEC, array_to_vector(self.prep.feature_array())))
+            scored = scored.withColumn("proba", vector_to_array("probability")).drop(
+                FEATURES_VEC, "probability", "rawPrediction", "prediction"
             )
-        scored = scored.drop(FEATURES_VEC)
         return scored.withColumn("prediction", argmax(F.col("proba"), self.classes))
 
 
@@ -138,43 +120,51 @@ def _fit_logistic(data: DataFrame, params: dict, n_classes: int):
     return [lr.fit(data)]
 
 
-def _forest_features(value) -> str:
-    return "sqrt" if value == "sqrt" else str(float(value))
-
-
-def _fit_forest(data: DataFrame, params: dict, n_classes: int):
-    depth = params.get("max_depth")
-    # Forest levels are compute-bound (histograms for every tree): spread the rows over
-    # at least the cluster's default parallelism. Node ids are cached so deep trees do
-    # not re-walk every row from the root at each level.
-    parallelism = data.sparkSession.sparkContext.defaultParallelism
-    if data.rdd.getNumPartitions() < parallelism:
-        data = data.repartition(parallelism)
-    rf = RandomForestClassifier(
-        featuresCol=FEATURES_VEC, labelCol="label", weightCol="weight",
-        numTrees=int(params["n_estimators"]),
-        maxDepth=MLLIB_MAX_DEPTH if depth is None else min(int(depth), MLLIB_MAX_DEPTH),
-        minInstancesPerNode=int(params.get("min_samples_leaf", 1)),
-        featureSubsetStrategy=_forest_features(params.get("max_features", "sqrt")),
-        seed=SEED, maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
-    )
-    return [rf.fit(data)]
+def tree_rows(prep: Preparation, rows: DataFrame, *more: Column) -> pd.DataFrame:
+    """Rows of a bounded sample as the tree models read them, in an order of their own."""
+    table = rows.select(*prep.bin_inputs(), prep.label_index().alias("label"), *more).toPandas()
+    return table.sort_values(list(table.columns), ignore_index=True)
+
+
+def tree_inputs(table: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return table[NUMERIC_FEATURES].to_numpy(float), table[CATEGORICAL_FEATURES].to_numpy(int)
+
+
+def fit_trees(family: str, params: dict, prep: Preparation, table: pd.DataFrame, **part: int) -> TreeModel:
+    """Fit in the calling process."""
+    categories = [len(prep.categories[c]) for c in CATEGORICAL_FEATURES]
+    return trees.FITTERS[family](*tree_inputs(table), categories, table["label"].to_numpy(int), len(prep.classes), params, SEED, **part)
+
+
+def _fit_tree_model(family: str, params: dict, prep: Preparation, train: DataFrame) -> TreeModel:
+    """Fit in Spark tasks: one for a booster, one for every few trees of a forest."""
+    spark = train.sparkSession
+    shared = spark.sparkContext.broadcast(tree_rows(prep, bounded_sample(train, TREE_ROWS, SEED)))
+    parts = trees.n_batches(params) if family == "random_forest" else 1
+
+    def fit(numbers: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in (int(n) for table in numbers for n in table["id"]):
+            only = {"batch": part} if family == "random_forest" else {}
+            yield pd.DataFrame({"id": [part], "model": [fit_trees(family, params, prep, shared.value, **only).to_bytes()]})
+
+    # Small: its size follows from the settings and TREE_ROWS.
+    grown = spark.range(0, parts, 1, parts).mapInPandas(fit, "id long, model binary").orderBy("id").collect()
+    models = [TreeModel.from_bytes(bytes(r["model"])) for r in grown]
+    return TreeModel(models[0].columns, [b for m in models for b in m.batches], models[0].rate)
 
 
-def _fit_boosted(data: DataFrame, params: dict, n_classes: int):
-    col = float(params.get("colsample", 1.0))
+def tree_probabilities(model: TreeModel, prep: Preparation, spark: SparkSession) -> Column:
+    """Class probabilities of a tree model, computed batch by batch."""
+    shared = spark.sparkContext.broadcast(model.to_bytes())
 
-    def one(k: int):
-        gbt = GBTClassifier(
-            featuresCol=FEATURES_VEC, labelCol="_bin", weightCol="weight",
-            maxIter=int(params["n_estimators"]), stepSize=float(params["learning_rate"]),
-            maxDepth=int(params["max_depth"]), subsamplingRate=float(params.get("subsample", 1.0)),
-            featureSubsetStrategy="all" if col >= 1.0 else str(col), seed=SEED + k, maxMemoryInMB=512,
-        )
-        return gbt.fit(data.withColumn("_bin", (F.col("label") == float(k)).cast("double")))
+    @F.pandas_udf("array<double>")
+    def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        loaded = TreeModel.from_bytes(shared.value)
+        for columns in batches:
+            table = pd.concat(columns, axis=1, keys=NUMERIC_FEATURES + CATEGORICAL_FEATURES)
+            yield pd.Series(list(loaded.probabilities(*tree_inputs(table))))
 
-    with ThreadPoolExecutor(max_workers=n_classes) as pool:
-        return list(pool.map(one, range(n_classes)))
+    return score(*prep.bin_inputs())
 
 
 def _fit_mlp(data: DataFrame, params: dict, n_classes: int):
@@ -195,15 +185,16 @@ def _fit_mlp(data: DataFrame, params: dict, n_classes: int):
 
 _FITTERS = {
     "logistic_regression": _fit_logistic,
-    "random_forest": _fit_forest,
-    "boosted": _fit_boosted,
     "mlp": _fit_mlp,
 }
 
 
 def fit_model(family: str, params: dict, prep: Preparation, train: DataFrame) -> FittedModel:
     """Fit one family with ``params`` on ``train`` (raw feature columns and label)."""
-    data = training_frame(prep, train.filter(F.col(LABEL).isNotNull()))
+    train = train.filter(F.col(LABEL).isNotNull())
+    if family in trees.FITTERS:
+        return FittedModel(family=family, params=params, prep=prep, models=[_fit_tree_model(family, params, prep, train)])
+    data = training_frame(prep, train)
     try:
         models = _FITTERS[family](data, params, len(prep.classes))
     finally:

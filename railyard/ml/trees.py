@@ -1,0 +1,307 @@
+"""Forests and boosted trees over binned columns, grown level by level.
+
+One model is fitted in one Spark task, on a training set of bounded size, so that a search runs
+as many fits at once as the cluster has cores. All trees of a batch grow together: a level
+sums the rows of every (node, bin) once and takes each node's best cut from these sums.
+
+Numeric columns are cut between two bins; a category is cut off from all others, which is the
+same as a cut of its one-hot column. Both are stated as "right if low < bin <= high".
+"""
+
+from __future__ import annotations
+
+import io
+from dataclasses import dataclass
+
+import numpy as np
+
+MAX_BINS = 64
+BATCH = 8  # forest trees grown together
+LAST = np.iinfo(np.int32).max
+
+
+@dataclass
+class Columns:
+    """How columns become bins: edges of the numeric ones, number of categories of the others."""
+
+    edges: list[np.ndarray]
+    categories: list[int]
+
+    @classmethod
+    def of(cls, numbers: np.ndarray, categories: list[int]) -> Columns:
+        edges = []
+        for values in numbers.T:
+            kept = np.unique(np.quantile(values, np.linspace(0, 1, MAX_BINS), method="nearest"))
+            edges.append((kept[:-1] + kept[1:]) / 2)
+        return cls(edges, categories)
+
+    def bins(self, numbers: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """One row of bins per row; a category unseen in training has the last bin of its column."""
+        unseen = np.array(self.categories)
+        cut = [np.searchsorted(e, v) for e, v in zip(self.edges, numbers.T)]
+        return np.column_stack([*cut, np.where(codes < 0, unseen, codes)]).astype(np.int64)
+
+    def sizes(self) -> np.ndarray:
+        return np.array([len(e) + 1 for e in self.edges] + [n + 1 for n in self.categories])
+
+    def features(self) -> np.ndarray:
+        """For every bin of every column, the encoded feature that a cut there uses."""
+        names, used = [], len(self.edges)
+        for i, e in enumerate(self.edges):
+            names.append(np.full(len(e) + 1, i))
+        for n in self.categories:
+            names.append(used + np.minimum(np.arange(n + 1), n - 1))
+            used += n
+        return np.concatenate(names)
+
+
+@dataclass
+class Rule:
+    """When a node may be cut, and how a leaf's value is damped."""
+
+    depth: int | None
+    min_rows: int = 2
+    min_leaf: int = 1
+    min_weight: float = 0.0
+    damping: float = 0.0
+    tried: int | None = None  # features drawn for each cut
+    allowed: np.ndarray | None = None  # features that the whole batch may use
+
+
+@dataclass
+class Trees:
+    """Nodes of many trees in flat arrays; the first ``count`` nodes are the roots.
+
+    A node's right child follows its left one. A leaf is its own child.
+    """
+
+    count: int
+    column: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    child: np.ndarray
+    value: np.ndarray
+    gain: np.ndarray
+    feature: np.ndarray
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf of every (tree, row)."""
+        rows = len(bins)
+        node = np.repeat(np.arange(self.count), rows)
+        open_ = np.arange(len(node))
+        while len(open_):
+            at = node[open_]
+            here = bins[open_ % rows, self.column[at]]
+            to = self.child[at] + ((here > self.low[at]) & (here <= self.high[at]))
+            node[open_] = to
+            open_ = open_[self.child[to] != to]
+        return node.reshape(self.count, rows)
+
+
+def _best_cuts(cells, starts, single, feature, node, size, rows, total, sums, rule, rng):
+    """For each node that can be cut: the node, the bin of its best cut and what the cut gains."""
+    width, n_columns = starts[-1], len(cells)
+    keys = (cells + node * width).ravel()
+    held = np.bincount(keys, minlength=size * width)
+    used = np.flatnonzero(held)
+    place = np.empty(len(held), np.int64)
+    place[used] = np.arange(len(used))
+    ids = place[keys]
+    inside = np.stack([np.bincount(ids, np.tile(s, n_columns), len(used)) for s in sums] + [held[used].astype(float)])
+    at, cell = np.divmod(used, width)
+    column = np.repeat(np.arange(n_columns), np.diff(starts))[cell]
+    # Rows on one side of each cut: one category, or all bins up to this one.
+    group = at * n_columns + column
+    fresh = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+    running = np.cumsum(inside, axis=1)
+    before = np.repeat(running.take(fresh, 1) - inside.take(fresh, 1), np.diff(np.r_[fresh, len(group)]), axis=1)
+    side = np.where(single[column], inside, running - before)
+    other = np.vstack([total, rows]).take(at, 1) - side
+    fits = (np.minimum(side[-1], other[-1]) >= rule.min_leaf) & (np.minimum(side[-2], other[-2]) >= rule.min_weight)
+    if rule.allowed is not None:
+        fits &= rule.allowed[feature[cell]]
+    fits = np.flatnonzero(fits)
+    at, cell, side, other = at[fits], cell[fits], side.take(fits, 1), other.take(fits, 1)
+    if not len(at):
+        return at, cell, np.zeros(0)
+    parent = (total[:-1] ** 2).sum(0) / (total[-1] + rule.damping)
+    gain = ((side[:-2] ** 2).sum(0) / (side[-2] + rule.damping) + (other[:-2] ** 2).sum(0) / (other[-2] + rule.damping)
+            - parent[at])
+    first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+    lengths = np.diff(np.r_[first, len(at)])
+    if rule.tried is not None:
+        # The first features of a random order; further ones only where none of these can cut.
+        order = rng.random((size, feature[-1] + 1))
+        limit = np.partition(order, rule.tried - 1, axis=1)[:, rule.tried - 1]
+        drawn = order[at, feature[cell]]
+        limit = np.maximum(limit[at[first]], np.minimum.reduceat(drawn, first))
+        gain = np.where(drawn <= np.repeat(limit, lengths), gain, -np.inf)
+    best = np.maximum.reduceat(gain, first)
+    hits = np.flatnonzero(gain == np.repeat(best, lengths))
+    hits = hits[np.r_[True, at[hits][1:] != at[hits][:-1]]]
+    hits = hits[gain[hits] > 1e-9]
+    return at[hits], cell[hits], gain[hits]
+
+
+def grow(bins: np.ndarray, columns: Columns, row: np.ndarray, tree: np.ndarray, sums: np.ndarray, rule: Rule,
+         rng: np.random.Generator) -> Trees:
+    """Grow one tree per number in ``tree``, each from its ``row`` entries.
+
+    ``sums`` holds what is added up in a node, one line each: the targets, then the weight. A
+    leaf's values are its targets over its weight. A cut has to gain something.
+    """
+    starts = np.r_[0, np.cumsum(columns.sizes())]
+    single = np.arange(bins.shape[1]) >= len(columns.edges)
+    feature = columns.features()
+    cells = np.ascontiguousarray((bins + starts[:-1]).T)
+    levels, first, node, size, level = [], 0, tree, int(tree.max()) + 1, 0
+    while size:
+        rows = np.bincount(node, minlength=size)
+        total = np.stack([np.bincount(node, s, size) for s in sums])
+        made = {
+            "column": np.zeros(size, np.int8), "low": np.full(size, LAST, np.int32), "high": np.full(size, LAST, np.int32),
+            "child": np.arange(first, first + size, dtype=np.int32), "value": (total[:-1] / (total[-1] + rule.damping)).T.astype(np.float32),
+            "gain": np.zeros(size, np.float32), "feature": np.zeros(size, np.int32),
+        }
+        levels.append(made)
+        first += size
+        # A node whose whole weight is in one target is pure.
+        wide = (rows >= max(rule.min_rows, 2 * rule.min_leaf)) & (
+            (len(total) == 2) | (total[:-1].max(0) < total[-1] * (1 - 1e-9)))
+        if level == rule.depth or not wide.any():
+            break
+        kept = np.flatnonzero(wide)
+        number = np.cumsum(wide) - 1
+        stays = np.flatnonzero(wide[node])
+        row, node, sums = row[stays], number[node[stays]], sums.take(stays, 1)
+        at, cell, gain = _best_cuts(cells.take(row, 1), starts, single, feature, node, len(kept), rows[kept], total[:, kept], sums, rule, rng)
+        column = np.searchsorted(starts, cell, side="right") - 1
+        bin_ = cell - starts[column]
+        cut = kept[at]
+        made["column"][cut], made["gain"][cut], made["feature"][cut] = column, gain, feature[cell]
+        made["low"][cut] = bin_ - single[column]
+        made["high"][cut] = np.where(single[column], bin_, LAST)
+        made["child"][cut] = first + 2 * np.arange(len(at))
+        target = np.full(len(kept), -1)
+        target[at] = np.arange(len(at))
+        stays = np.flatnonzero(target[node] >= 0)
+        row, node, sums = row[stays], node[stays], sums.take(stays, 1)
+        old = kept[node]
+        here = bins[row, made["column"][old]]
+        node = 2 * target[node] + ((here > made["low"][old]) & (here <= made["high"][old]))
+        size, level = 2 * len(at), level + 1
+    return Trees(int(tree.max()) + 1, **{k: np.concatenate([m[k] for m in levels]) for k in levels[0]})
+
+
+@dataclass
+class TreeModel:
+    """A fitted forest (mean of its trees' class shares) or booster (softmax of summed trees)."""
+
+    columns: Columns
+    batches: list[Trees]
+    rate: float | None  # learning rate of a booster
+
+    def probabilities(self, numbers: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        bins = self.columns.bins(numbers, codes)
+        if self.rate is None:
+            total = sum(b.value[b.leaves(bins)].sum(0, dtype=float) for b in self.batches)
+            return total / total.sum(1, keepdims=True)
+        return _softmax(self.rate * sum(b.value[b.leaves(bins), 0].astype(float) for b in self.batches)).T
+
+    def importances(self) -> np.ndarray:
+        """Share of each encoded feature in what all cuts gained."""
+        n = len(self.columns.edges) + sum(self.columns.categories)
+        gained = sum(np.bincount(b.feature, b.gain, n) for b in self.batches)
+        return gained / gained.sum() if gained.sum() else np.full(n, 1 / n)
+
+    def to_bytes(self) -> bytes:
+        arrays = {f"edges_{i}": e for i, e in enumerate(self.columns.edges)}
+        arrays["categories"] = np.array(self.columns.categories)
+        arrays["rate"] = np.array([] if self.rate is None else [self.rate])
+        arrays["counts"] = np.array([[b.count, len(b.child)] for b in self.batches])
+        for name in ("column", "low", "high", "child", "value", "gain", "feature"):
+            arrays[name] = np.concatenate([getattr(b, name) for b in self.batches])
+        out = io.BytesIO()
+        np.savez_compressed(out, **arrays)
+        return out.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> TreeModel:
+        with np.load(io.BytesIO(data)) as stored:
+            arrays = dict(stored)
+        edges = [arrays[f"edges_{i}"] for i in range(sum(k.startswith("edges_") for k in arrays))]
+        ends = np.cumsum(arrays["counts"][:, 1])[:-1]
+        names = ("column", "low", "high", "child", "value", "gain", "feature")
+        parts = zip(*(np.split(arrays[n], ends) for n in names))
+        batches = [Trees(int(c), *part) for c, part in zip(arrays["counts"][:, 0], parts)]
+        return cls(Columns(edges, arrays["categories"].tolist()), batches, float(arrays["rate"][0]) if len(arrays["rate"]) else None)
+
+
+def _softmax(margin: np.ndarray) -> np.ndarray:
+    raised = np.exp(margin - margin.max(0))
+    return raised / raised.sum(0)
+
+
+def _balanced(label: np.ndarray, n_classes: int) -> np.ndarray:
+    """Row weights under which every class weighs the same."""
+    counts = np.bincount(label, minlength=n_classes)
+    return len(label) / ((counts > 0).sum() * counts[label])
+
+
+def n_batches(params: dict) -> int:
+    return -(-int(params["n_estimators"]) // BATCH)
+
+
+def fit_forest(numbers: np.ndarray, codes: np.ndarray, categories: list[int], label: np.ndarray, n_classes: int,
+               params: dict, seed: int, batch: int | None = None) -> TreeModel:
+    """Every tree sees a bootstrap sample and draws the features it tries at each cut.
+
+    With ``batch`` only the trees of that number are grown, so that tasks can share a forest.
+    """
+    columns = Columns.of(numbers, categories)
+    bins, n = columns.bins(numbers, codes), len(label)
+    n_features = len(columns.edges) + sum(categories)
+    share = params.get("max_features", "sqrt")
+    rule = Rule(params.get("max_depth"), int(params.get("min_samples_split", 2)), int(params.get("min_samples_leaf", 1)),
+                tried=max(1, int(np.sqrt(n_features) if share == "sqrt" else share * n_features)))
+    weight, batches = _balanced(label, n_classes), []
+    for number in range(n_batches(params)) if batch is None else [batch]:
+        rng = np.random.default_rng([seed, number])
+        count = min(BATCH, int(params["n_estimators"]) - number * BATCH)
+        drawn = np.bincount((rng.integers(0, n, (count, n)) + n * np.arange(count)[:, None]).ravel(), minlength=count * n)
+        entry = np.flatnonzero(drawn)
+        tree, row = np.divmod(entry, n)
+        heavy = drawn[entry] * weight[row]
+        sums = np.vstack([np.where(label[row] == k, heavy, 0.0) for k in range(n_classes)] + [heavy])
+        batches.append(grow(bins, columns, row, tree, sums, rule, rng))
+    return TreeModel(columns, batches, None)
+
+
+def fit_boosted(numbers: np.ndarray, codes: np.ndarray, categories: list[int], label: np.ndarray, n_classes: int,
+                params: dict, seed: int) -> TreeModel:
+    """One tree per class and round, on the gradient of the softmax loss.
+
+    Rows and features are drawn once a round. A leaf weighs at least 1 and is damped by 1.
+    """
+    columns = Columns.of(numbers, categories)
+    bins, rng, n = columns.bins(numbers, codes), np.random.default_rng(seed), len(label)
+    n_features = len(columns.edges) + sum(categories)
+    weight, rate = _balanced(label, n_classes), float(params["learning_rate"])
+    truth = np.arange(n_classes)[:, None] == label
+    margin, batches = np.zeros((n_classes, n)), []
+    n_rows = max(1, round(n * float(params.get("subsample", 1.0))))
+    n_used = max(1, round(n_features * float(params.get("colsample", 1.0))))
+    for _ in range(int(params["n_estimators"])):
+        chance = _softmax(margin)
+        row = np.arange(n) if n_rows == n else np.sort(rng.permutation(n)[:n_rows])
+        allowed = None if n_used == n_features else rng.permutation(n_features) < n_used
+        sums = np.stack([(weight * (truth - chance))[:, row].ravel(),
+                         np.maximum(2 * weight * chance * (1 - chance), 1e-16)[:, row].ravel()])
+        rule = Rule(int(params["max_depth"]), min_weight=1.0, damping=1.0, allowed=allowed)
+        trees = grow(bins, columns, np.tile(row, n_classes), np.repeat(np.arange(n_classes), n_rows), sums, rule, rng)
+        margin += rate * trees.value[trees.leaves(bins), 0]
+        batches.append(trees)
+    return TreeModel(columns, batches, rate)
+
+
+FITTERS = {"random_forest": fit_forest, "boosted": fit_boosted}

@@ -21,6 +21,7 @@ from railyard.ml.prepare import (
     split_features as split_sets, stratified_folds as folds, with_weights,
 )
 from railyard.ml.training import TrainingRun
+from railyard.ml.trees import FITTERS
 from railyard.session import work_dir
 from railyard.sources.schemas import CATEGORICAL_FEATURES, CLASSES, NUMERIC_FEATURES
 from railyard.sources.tables import table_path
@@ -228,11 +229,8 @@ def importance_table(spark: SparkSession, model: M.FittedModel, top_n: int = 20)
     if model.family == "logistic_regression":
         coef = model.models[0].coefficientMatrix.toArray()
         values = [float(abs(coef[:, j]).mean()) for j in range(coef.shape[1])]
-    elif model.family == "random_forest":
-        values = [float(v) for v in model.models[0].featureImportances.toArray()]
-    elif model.family == "boosted":
-        arrays = [m.featureImportances.toArray() for m in model.models]
-        values = [float(sum(a[j] for a in arrays) / len(arrays)) for j in range(len(names))]
+    elif model.family in FITTERS:
+        values = model.models[0].importances().tolist()
     schema = "rank int, feature string, importance double"
     if values is None:
         return spark.createDataFrame([], schema)
