@@ -1,0 +1,113 @@
+"""Tree models: every setting applied, learnable rules found, and the search's metrics."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from railyard.ml import models as M
+from railyard.ml import trees
+from railyard.ml.metrics import headline_metrics_by, metric_values
+from railyard.ml.prepare import LABEL, bounded_sample, fit_preparation, stratified_folds
+from railyard.ml.search import cross_validate
+from railyard.sources.schemas import CLASSES
+
+FOREST = {"n_estimators": 12, "max_depth": None, "min_samples_split": 2, "min_samples_leaf": 1, "max_features": 0.5}
+BOOSTED = {"n_estimators": 20, "learning_rate": 0.3, "max_depth": 3, "subsample": 0.85, "colsample": 0.85}
+
+
+def sample(n=600, seed=1):
+    """Made-up rows: the class follows from one number and one category."""
+    rng = np.random.default_rng(seed)
+    numbers = np.column_stack([rng.integers(0, 500, n), rng.random(n) * 24]).astype(float)
+    codes = rng.integers(0, 5, (n, 1))
+    return numbers, codes, np.where(codes[:, 0] == 3, 2, numbers[:, 0] > 200).astype(int)
+
+
+@pytest.mark.parametrize("family,params", [("random_forest", FOREST), ("boosted", BOOSTED)])
+def test_learns_rule_and_survives_storage(family, params):
+    numbers, codes, label = sample()
+    model = trees.FITTERS[family](numbers, codes, [5], label, 3, params, 42)
+    held, held_codes, truth = sample(seed=2)
+    held_codes[0] = -1  # a category unseen in training
+    proba = model.probabilities(held, held_codes)
+    assert np.allclose(proba.sum(1), 1, atol=1e-12) and proba.min() >= 0
+    assert (proba.argmax(1) == truth)[1:].mean() > 0.95
+    assert (trees.TreeModel.from_bytes(model.to_bytes()).probabilities(held, held_codes) == proba).all()
+    assert model.importances().sum() == pytest.approx(1) and model.importances()[[0, 5]].sum() > 0.8
+
+
+def in_bag_rows(batch, bins, row, tree):
+    """How many of its rows pass each node, by walking every row from its root."""
+    passed = np.zeros(len(batch.child), int)
+    for r, node in zip(row, tree):
+        passed[node] += 1
+        while batch.child[node] != node:
+            here = bins[r, batch.column[node]]
+            node = batch.child[node] + int(batch.low[node] < here <= batch.high[node])
+            passed[node] += 1
+    return passed
+
+
+@pytest.mark.parametrize("rule", [trees.Rule(None, 30, 1), trees.Rule(None, 2, 7), trees.Rule(3)])
+def test_node_limits(rule):
+    numbers, codes, _ = sample(300)
+    label = np.random.default_rng(3).integers(0, 2, 300)  # noise, so only the limits stop the growth
+    columns = trees.Columns.of(numbers, [5])
+    bins, row, tree = columns.bins(numbers, codes), np.tile(np.arange(300), 2), np.repeat([0, 1], 300)
+    sums = np.vstack([label[row] == 0, label[row] == 1, np.ones(600)]).astype(float)
+    batch = trees.grow(bins, columns, row, tree, sums, rule, np.random.default_rng(0))
+    passed, inner = in_bag_rows(batch, bins, row, tree), batch.child != np.arange(len(batch.child))
+    assert inner.sum() > 2 and passed[inner].min() >= rule.min_rows and passed.min() >= rule.min_leaf
+    if rule.depth:
+        assert len(batch.child) <= 2 * (2 ** (rule.depth + 1) - 1)
+
+
+def test_first_cut_is_the_best_of_all():
+    numbers, codes, label = sample(200)
+    columns = trees.Columns.of(numbers, [5])
+    bins = columns.bins(numbers, codes)
+    sums = np.vstack([label == k for k in range(3)] + [np.ones(200)]).astype(float)
+    batch = trees.grow(bins, columns, np.arange(200), np.zeros(200, int), sums, trees.Rule(1), np.random.default_rng(0))
+
+    def worth(side):
+        return sum((sums[:3, s].sum(1) ** 2).sum() / s.sum() for s in (side, ~side) if s.any())
+
+    sides = [bins[:, c] <= b for c in range(2) for b in range(trees.MAX_BINS)] + [bins[:, 2] == v for v in range(5)]
+    assert batch.gain[0] == pytest.approx(max(map(worth, sides)) - worth(np.ones(200, bool)), rel=1e-5)
+
+
+@pytest.fixture(scope="module")
+def train(spark):
+    rows = [(f"t{i}", float(i % 97 * 5), float(i % 24), i % 2, i % 3 % 2, "FR" if i % 5 else None, "DE", CLASSES[i % 97 // 33], "train")
+            for i in range(400)]
+    return spark.createDataFrame(rows, f"id_trajet string, duree_minutes double, heure_decimale double, is_nuit int, "
+                                       f"is_transfrontalier int, code_pays_dep string, code_pays_arr string, {LABEL} string, split_classif string")
+
+
+def test_sample_keeps_class_shares(train):
+    counts = {r[LABEL]: r["count"] for r in train.groupBy(LABEL).count().collect()}
+    small = {r[LABEL]: r["count"] for r in bounded_sample(train, 100).groupBy(LABEL).count().collect()}
+    assert small == {c: -(-100 * n // 400) for c, n in counts.items()}
+    assert bounded_sample(train, 400).count() == 400
+
+
+def test_search_continues_and_metrics_agree(spark, train, tmp_path):
+    folded = stratified_folds(train, 2)
+    settings = [("random_forest", 0, FOREST), ("boosted", 0, BOOSTED)]
+    first = cross_validate(folded, settings[:1], str(tmp_path / "cv"), 2).collect()
+    both = cross_validate(folded, settings, str(tmp_path / "cv"), 2).collect()
+    assert [(r["model"], r["fold"]) for r in both] == [("boosted", 0), ("boosted", 1), ("random_forest", 0), ("random_forest", 1)]
+    assert both[2:] == first and min(r["f1_macro"] for r in both) > 0.9
+    assert len(list((tmp_path / "cv").iterdir())) == 2
+
+    fit, held = folded.filter("fold = 1"), folded.filter("fold = 0")
+    model = M.fit_model("random_forest", FOREST, fit_preparation(fit), fit)
+    scored = model.score(held).select(F.lit(0).alias("g"), F.col(LABEL).alias("y_true"), F.col("prediction").alias("y_pred"),
+                                      *M.standard_probabilities(F.col("proba"), model.classes))
+    scores = [f"proba_{c}" for c in CLASSES]
+    expected = metric_values(scored, CLASSES, scores)
+    got = headline_metrics_by(scored, ["g"], CLASSES, scores).first().asDict()
+    assert {k: got[k] for k in expected} == pytest.approx(expected)
+    assert first[0]["f1_macro"] == pytest.approx(expected["f1_macro"])
