@@ -41,11 +41,7 @@ def _quoted(text: str, start: int, end: int) -> bool:
 
 
 def hits(text: str | None, lexicon: FuzzyLexicon) -> set[tuple[int, int, bool]]:
-    """The clearest hits in a text: (term, edits, whether every such hit is quoted).
-
-    Exact terms outside quotations are clearest, then quoted ones, then misspellings. Weaker
-    hits beside clearer ones are left out, so that they are judged by texts that have no others.
-    """
+    """All hits in a text: (term, edits, whether every such hit is quoted)."""
     text = (text or "").lower()
     found = {word: hit for word in set(WORD.findall(text)) if (hit := lexicon.find(word))}
     if not found:
@@ -56,8 +52,17 @@ def hits(text: str | None, lexicon: FuzzyLexicon) -> set[tuple[int, int, bool]]:
             kind = (hit[1], hit[0])
             if quoted.get(kind, True):
                 quoted[kind] = _quoted(text, m.start(), m.end())
-    clearest = min((edits, q) for (_, edits), q in quoted.items())
-    return {(term, edits, q) for (term, edits), q in quoted.items() if (edits, q) == clearest}
+    return {(term, edits, q) for (term, edits), q in quoted.items()}
+
+
+def clearest(found: set[tuple[int, int, bool]]) -> set[tuple[int, int, bool]]:
+    """The hits that a text's label is evidence for.
+
+    Exact terms outside quotations are clearest, then quoted ones, then misspellings. Weaker
+    hits beside clearer ones are left out, so that they are judged by texts that have no others.
+    """
+    best = min((h[1:] for h in found), default=None)
+    return {h for h in found if h[1:] == best}
 
 
 @dataclass
@@ -70,7 +75,7 @@ class ToxicityModel:
     without: float
 
     def score(self, text: str | None, lexicon: FuzzyLexicon) -> float:
-        """The largest share among the text's hits; without hits, that of texts without hits."""
+        """The largest share among all the text's hits; without hits, that of texts without hits."""
         return max((self.shares.get(h, self.typical.get(h[1:], self.without)) for h in hits(text, lexicon)), default=self.without)
 
 
@@ -139,7 +144,7 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: st
         for frame in frames:
             kinds: Counter = Counter()
             for body, label in zip(frame["text"], frame["toxic"], strict=True):
-                kinds.update((*h, label) for h in hits(body, lexicon) or [(-1, 0, False)])
+                kinds.update((*h, label) for h in clearest(hits(body, lexicon)) or [(-1, 0, False)])
             yield pd.DataFrame([(*k, n) for k, n in kinds.items()], columns=["term", "edits", "quoted", "label", "n"])
 
     told: dict[tuple[int, int, bool], list[int]] = defaultdict(lambda: [0, 0])

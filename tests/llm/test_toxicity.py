@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from railyard.llm.fuzzy import FuzzyLexicon
-from railyard.llm.toxicity import fit_toxicity, toxicity
+from railyard.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
 
 
 def distance(a: str, b: str) -> int:
@@ -67,3 +67,13 @@ def test_held_out_rows(spark, odd_docs, no_docs):
     untrained = fit_toxicity(no_docs, labels.where("false"))
     assert no_docs.withColumn("score", toxicity(untrained, F.col("text"))).count() == 0
     assert odd_docs.limit(1).select(toxicity(untrained, F.lit("you idiot")).alias("s")).first()["s"] > 0.3
+
+
+def test_harmless_hits_hide_no_others():
+    lexicon = FuzzyLexicon(["idiot$", "pig$"])
+    model = ToxicityModel(lexicon.terms, {(0, 1, False): 0.8, (0, 0, True): 0.2, (1, 0, False): 0.1}, {}, 0.05)
+    assert model.score("you idjot", lexicon) == 0.8
+    assert model.score('he wrote "idiot" there, you idjot', lexicon) == 0.8
+    assert model.score("the pig sleeps, you idjot", lexicon) == 0.8
+    assert model.score('the pig sleeps and he wrote "idiot" there', lexicon) == 0.2
+    assert model.score("nothing here", lexicon) == 0.05
