@@ -24,16 +24,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFram
     return docs.where(toxicity.toxicity(model, F.col("text")) < TOXIC_FROM)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Every row as one ``doc`` column with a ``row`` number of its own, written so that it stays the same.
+
+    Ids may be missing or repeated; rows are told apart by this number.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "corpus-rows")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text", shingle=4, radius=4)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of every group of near copies: of those with the smallest id, the first."""
+    rows = numbered(docs)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    groups = simhash.near_duplicates(rows.select(order.alias("key"), "doc.text"), "key", "text", shingle=4, radius=4)
+    copies = groups.where("key.row <> component_id.row").select("key.row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = decontamination.find_leaks(docs, read(spark, base_path, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Rows whose text holds no benchmark item."""
+    rows = numbered(docs)
+    leaks = decontamination.find_leaks(rows.select("row", "doc.text"), read(spark, base_path, "benchmark"), "row").select("row").distinct()
+    return rows.join(leaks, "row", "left_anti").select("doc.*")
 
 
 def packed(docs: DataFrame, size: Column) -> DataFrame:

@@ -42,6 +42,17 @@ def test_stages_decide_and_keep_the_columns(spark, base):
     assert 3 in kept and 45 not in kept and 48 not in kept and len([i for i in (40, 41, 42) if i in kept]) == 1
 
 
+def test_rows_with_missing_and_repeated_ids(spark, base, odd_rows):
+    """A copy or leak goes whatever its id, and takes no other row along."""
+    copied, other, third, leak = (odd_rows[i][1] for i in (10, 11, 12, 7))
+    rows = [(1, copied), (1, copied), (None, copied), (2, copied), (2, other), (None, third), (None, third), (3, leak), (3, third), (None, leak)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, base).collect()]
+    assert sorted(kept, key=str) == sorted([(1, copied), (2, other), (3, third), (3, leak)], key=str)
+    clean = [tuple(r) for r in corpus_pipeline.drop_leaks(spark, docs, base).collect()]
+    assert sorted(clean, key=str) == sorted((r for r in rows if r[1] != leak), key=str)
+
+
 def test_whole_run(spark, base):
     rows = corpus_pipeline.run(spark, base).collect()
     found = {r["doc_id"] for r in rows}
