@@ -10,6 +10,7 @@ from the labels.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -29,15 +30,36 @@ INSULTS = (
     "parasite", "pathetic", "pendejo", "pervert", "pig", "psycho", "scum", "stupid", "trash", "vermin", "worthless",
 )
 WORD = re.compile(r"\w+")
-OPENED = re.compile(r"""(^|[\s(])["“„«'‘][^"“”„«»\n]*$""")
-CLOSED = re.compile(r"""[^"“”„«»\n]*?["”“»'’](?!\w)""")
-WINDOW = 60  # characters on either side in which a quotation must open and close
+MARK = re.compile(r"""["“”„«»'‘’\n]""")
+# A mark opens a quotation after white space, except where it stands for left-out letters, as in 'cause.
+OPENS = re.compile(r"""(?<![^\s(])(["“„«]|['‘](?!(bout|cause|cuz|em|n|round|til|till|tis|twas)\b))""")
+CLOSES = re.compile(r"""["“”»'’](?!\w)""")
 SHORTEST_STEM, LONGEST_STEM = 4, 24  # letters; longer runs are links or data, not terms
 
 
-def _quoted(text: str, start: int, end: int) -> bool:
-    """Whether a quotation opens shortly before the term and closes shortly after it, on one line."""
-    return bool(OPENED.search(text[max(0, start - WINDOW):start]) and CLOSED.match(text[end:end + WINDOW]))
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Start and end of every quotation that opens and closes on one line, the outermost ones only."""
+    found: list[tuple[int, int]] = []
+    double = single = None  # where the quotation in such marks opened
+    for m in MARK.finditer(text):
+        at = m.start()
+        closes, opens = CLOSES.match(text, at), OPENS.match(text, at)
+        if m[0] in "'‘’":
+            if single is not None and closes:
+                found.append((single, at))
+                single = None
+            elif opens:
+                single = at
+            continue
+        if double is not None and closes:
+            while found and found[-1][0] > double:
+                found.pop()
+            found.append((double, at))
+            double = None
+        else:
+            double = at if opens else None
+        single = None
+    return found
 
 
 def hits(text: str | None, lexicon: FuzzyLexicon) -> set[tuple[int, int, bool]]:
@@ -46,12 +68,14 @@ def hits(text: str | None, lexicon: FuzzyLexicon) -> set[tuple[int, int, bool]]:
     found = {word: hit for word in set(WORD.findall(text)) if (hit := lexicon.find(word))}
     if not found:
         return set()
+    marked = quotations(text)
     quoted: dict[tuple[int, int], bool] = {}
     for m in WORD.finditer(text):
         if hit := found.get(m[0]):
             kind = (hit[1], hit[0])
             if quoted.get(kind, True):
-                quoted[kind] = _quoted(text, m.start(), m.end())
+                before = bisect(marked, (m.start(),))
+                quoted[kind] = before > 0 and m.end() <= marked[before - 1][1]
     return {(term, edits, q) for (term, edits), q in quoted.items()}
 
 

@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from railyard.llm.fuzzy import FuzzyLexicon
-from railyard.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
+from railyard.llm.toxicity import ToxicityModel, fit_toxicity, hits, toxicity
 
 
 def distance(a: str, b: str) -> int:
@@ -77,3 +77,11 @@ def test_harmless_hits_hide_no_others():
     assert model.score("the pig sleeps, you idjot", lexicon) == 0.8
     assert model.score('the pig sleeps and he wrote "idiot" there', lexicon) == 0.2
     assert model.score("nothing here", lexicon) == 0.05
+
+
+def test_terms_in_quotations_of_any_length():
+    lexicon, long = FuzzyLexicon(["idiot$"]), "so many words " * 20
+    quoted = [f'"{long}idiot {long}" he said', f"“{long}'yes' idiot, {long}”", f"'{long}don't idiot {long}.'", "(«idiot»)", f'"a" b "{long} idiot"']
+    plain = [f'"{long}" idiot "{long}"', f'"{long}idiot\n{long}"', f"'cause {long}idiot {long}talkin' ", f'idiot "{long}"', f'"{long} idiot', f'"idiot" {long} idiot']
+    assert [hits(t, lexicon) for t in quoted] == [{(0, 0, True)}] * len(quoted)
+    assert [hits(t, lexicon) for t in plain] == [{(0, 0, False)}] * len(plain)
