@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import sys
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,7 +30,7 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 CUT = regex.compile(r"(?<=\S)\s")
 BLOCK = 1 << 20  # characters split, or tokens decoded, at a time
 MOST_STATES = 1 << 17
-MOST_PIECES = 1 << 18
+MOST_PIECES = 1 << 17
 
 Thread = tuple[int, int, tuple[int, ...]]  # place in the trie, token before it, tokens not yet written
 State = tuple[Thread, ...]
@@ -50,32 +51,48 @@ class Transducer:
                 self.inner.add(node)
                 node = self.children.setdefault(node << 8 | byte, len(self.children) + 1)
             self.token_at[node] = rank
+        self.halves: dict[int, tuple[int, int]] = {}  # token: the two that its last merge joined
         self.fitting: dict[tuple[int, int], bool] = {}
+        for data, rank in sorted(ranks.items(), key=lambda pair: pair[1]):
+            for cut in range(1, len(data)):
+                left, right = ranks.get(data[:cut], rank), ranks.get(data[cut:], rank)
+                if left < rank > right and self.stay_apart(left, right, rank):
+                    self.halves[rank] = left, right
+                    break
         self.restart()
 
     def restart(self) -> None:
         self.states: list[State] = [((0, -1, ()),)]
         self.numbers = {self.states[0]: 0}
         self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # state * 256 + byte: state, tokens written
-
-    def merged(self, data: bytes) -> list[int]:
-        """Tokens of a few bytes by merging, the lowest rank first."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, 1 << 32), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-            if rank == 1 << 32:
-                break
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        self.ends: dict[int, tuple[int, ...]] = {}  # state * 256 + last byte: all tokens still to write
+
+    def stay_apart(self, left: int, right: int, limit: int = 1 << 32) -> bool:
+        """Whether no merge ranked below ``limit`` joins bytes of two neighbouring tokens.
+
+        The merges that made the two are undone from the latest on. What then lies at their border
+        stood side by side at that time, and would have been joined by a merge that ranks lower.
+        Of merges with one rank, the leftmost came first.
+        """
+        while True:
+            if self.ranks.get(self.bytes_of[left] + self.bytes_of[right], limit) < limit:
+                return False
+            if left in self.halves and (left > right or right not in self.halves):
+                limit, left = left, self.halves[left][1]
+            elif right in self.halves:
+                limit, right = right + 1, self.halves[right][0]
+            else:
+                return True
 
     def fits(self, before: int, token: int) -> bool:
         """Whether merging leaves a token as it is after the one before it (-1: at the start)."""
-        if (before, token) not in self.fitting:
+        found = self.fitting.get((before, token))
+        if found is None:
             if len(self.fitting) > MOST_STATES:
                 self.fitting.clear()
-            pair = [token] if before < 0 else [before, token]
-            self.fitting[before, token] = self.merged(b"".join(self.bytes_of[t] for t in pair)) == pair
-        return self.fitting[before, token]
+            found = (token in self.halves or len(self.bytes_of[token]) == 1) and (before < 0 or self.stay_apart(before, token))
+            self.fitting[before, token] = found
+        return found
 
     def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The next state and the tokens that are certain by then."""
@@ -91,41 +108,62 @@ class Transducer:
             if child in self.inner:
                 threads.append((child, before, waiting))
         threads.append(whole)
-        agreed = len(list(takewhile(lambda tokens: len(set(tokens)) == 1, zip(*[t[2] for t in threads], strict=False))))
-        written = threads[0][2][:agreed]
-        following = tuple((node, before, waiting[agreed:]) for node, before, waiting in threads)
-        if following not in self.numbers:
-            self.numbers[following] = len(self.states)
+        written = threads[0][2]
+        if written:
+            agreed = sum(1 for _ in takewhile(lambda tokens: len(set(tokens)) == 1, zip(*[t[2] for t in threads], strict=False)))
+            written = written[:agreed]
+            threads = [(node, before, waiting[agreed:]) for node, before, waiting in threads]
+        following = tuple(threads)
+        number = self.numbers.setdefault(following, len(self.states))
+        if number == len(self.states):
             self.states.append(following)
-        self.moves[state << 8 | byte] = found = (self.numbers[following], written)
+        self.moves[state << 8 | byte] = found = (number, written)
         return found
 
+    def end(self, state: int, byte: int) -> tuple[int, ...]:
+        """The tokens still to write when a piece ends with this byte."""
+        for node, before, waiting in self.states[state]:
+            token = self.token_at.get(self.children.get(node << 8 | byte))
+            if token is not None and self.fits(before, token):
+                self.ends[state << 8 | byte] = found = (*waiting, token)
+                return found
+        raise ValueError("the vocabulary lacks a single byte")
+
     def encode(self, piece: bytes) -> array:
         """The tokens of one match of the split pattern."""
-        if len(self.states) > MOST_STATES:
+        if len(self.states) > MOST_STATES or len(self.ends) > 4 * MOST_STATES:
             self.restart()
         state, tokens = 0, array("I")
-        for byte in piece:
+        for byte in piece[:-1]:
             state, written = self.moves.get(state << 8 | byte) or self.move(state, byte)
             if written:
                 tokens.extend(written)
-        tokens.extend(self.states[state][-1][2])
+        tokens.extend(self.ends.get(state << 8 | piece[-1]) or self.end(state, piece[-1]))
         # A vocabulary may hold tokens that its own merges do not lead to; as a whole piece they count.
         return tokens if len(tokens) < 2 or piece not in self.ranks else array("I", [self.ranks[piece]])
 
 
 class Pieces(dict):
-    """Packed tokens of the pieces met so far, since texts repeat their words."""
+    """Packed tokens of the pieces met so far, since texts repeat their words.
+
+    When it is full, pieces that are not met again before it is full once more are forgotten.
+    """
 
     def __init__(self, transducer: Transducer) -> None:
         self.transducer = transducer
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) > MOST_PIECES:
-            self.clear()
-        tokens = self.transducer.encode(piece.encode())
-        packed = b"".join(t.to_bytes(4, "little") for t in tokens)
+        packed = self.older.get(piece)
+        if packed is None:
+            tokens = self.transducer.encode(piece.encode())
+            if sys.byteorder == "big":
+                tokens.byteswap()
+            packed = tokens.tobytes()
         if len(piece) < 64:
+            if len(self) >= MOST_PIECES:
+                self.older = dict(self)
+                self.clear()
             self[piece] = packed
         return packed
 
@@ -187,7 +225,8 @@ def encoded(ranks: Broadcast, text: Column) -> Column:
     def encode(texts: pd.Series) -> pd.Series:
         return pd.Series([encode_text(ranks.value, t) for t in texts], dtype=object)
 
-    return encode(text)
+    # Spark repeats a deterministic function for every use of its result.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(ranks: Broadcast, ids: Column) -> Column:
