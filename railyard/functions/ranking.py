@@ -7,8 +7,8 @@ totals, turned into offsets, is broadcast back. The result is exact; only the bu
 sizes depend on the sketch. Callers pre-aggregate to distinct values where they can, so
 a value repeated in a third of the rows is a single row here.
 
-Group keys must have bounded cardinality (features, classes, time windows): the
-bucket bounds and offsets hold one row per (group, bucket).
+Group keys must have bounded cardinality (features, classes): the bucket bounds and offsets
+hold one row per (group, bucket). Many small groups (time windows, blocks) take one bucket each.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ DEFAULT_BUCKETS = 64
 def _bucketed(df: DataFrame, group_cols: Sequence[str], order_col: str, n_buckets: int) -> DataFrame:
     probs = [i / n_buckets for i in range(1, n_buckets)]
     key = F.col(order_col).cast("double")
-    if not probs:
-        return df.withColumn("_bucket", F.lit(0))
     bound_agg = F.percentile_approx(key, probs, 10000).alias("_bounds")
     if group_cols:
         bounds = df.groupBy(*group_cols).agg(bound_agg)
@@ -48,7 +46,13 @@ def running_sums(
 ) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows of the same group ordered at or before
     this row by (``order_col``, ``tiebreak``...). ``order_col`` must be numeric.
+
+    With one bucket each group is a single window partition and nothing is broadcast: for any
+    number of small groups.
     """
+    if n_buckets == 1:
+        whole = Window.partitionBy(*group_cols).orderBy(order_col, *tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({f"{prefix}{v}": F.sum(v).over(whole) for v in value_cols})
     b = _bucketed(df, group_cols, order_col, n_buckets)
     part = list(group_cols) + ["_bucket"]
     totals = b.groupBy(*part).agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])

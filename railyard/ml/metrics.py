@@ -168,24 +168,30 @@ def metric_values(scored: DataFrame, classes: list[str], score_cols: list[str])
     return {k: (float(row[k]) if row[k] is not None else None) for k in ("accuracy", "f1_macro", "roc_auc_ovr_weighted")}
 
 
-def headline_metrics_by(scored: DataFrame, keys: list[str], classes: list[str], score_cols: list[str]) -> DataFrame:
-    """``headline_metrics`` of every group of ``keys``, for many groups of bounded size."""
-    true, pred = F.col("y_true"), F.col("y_pred")
+def headline_metrics_by(scored: DataFrame, keys: list[str], classes: list[str], score_cols: list[str], weight: str | None = None) -> DataFrame:
+    """``headline_metrics`` of every group of ``keys``, for many groups of bounded size.
+
+    With ``weight`` a row counts that often.
+    """
+    true, pred, n = F.col("y_true"), F.col("y_pred"), F.col(weight) if weight else F.lit(1)
+
+    def total(cond: Column) -> Column:
+        return F.sum(F.when(cond, n).otherwise(0))
+
     counts = scored.groupBy(*keys).agg(
-        F.avg((true == pred).cast("double")).alias("accuracy"),
+        (total(true == pred) / F.sum(n)).alias("accuracy"),
         F.array(*[
-            F.when(F.count_if((true == c) | (pred == c)) > 0,
-                   2 * F.count_if((true == c) & (pred == c)) / (F.count_if(true == c) + F.count_if(pred == c)))
+            F.when(total((true == c) | (pred == c)) > 0, 2 * total((true == c) & (pred == c)) / (total(true == c) + total(pred == c)))
             for c in classes
         ]).alias("_f1"),
     )
     seen = F.array_compact("_f1")
     f1 = F.aggregate(seen, F.lit(0.0), lambda a, b: a + b) / F.size(seen)
     long = scored.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(c).alias("label"), F.col(s).alias("score"), (true == c).cast("long").alias("pos"))
+        F.struct(F.lit(c).alias("label"), F.col(s).alias("score"), F.when(true == c, n).otherwise(0).alias("pos"), F.when(true == c, 0).otherwise(n).alias("neg"))
         for c, s in zip(classes, score_cols)
     ])))
-    by_score = long.groupBy(*keys, "label", "score").agg(F.sum("pos").alias("npos"), F.sum(1 - F.col("pos")).alias("nneg"))
+    by_score = long.groupBy(*keys, "label", "score").agg(F.sum("pos").alias("npos"), F.sum("neg").alias("nneg"))
     below = F.sum("nneg").over(Window.partitionBy(*keys, "label").orderBy("score")) - F.col("nneg") / 2
     per = by_score.withColumn("_u", F.col("npos") * below).groupBy(*keys, "label").agg(
         F.sum("npos").alias("p"), F.sum("nneg").alias("n"), F.sum("_u").alias("u"))

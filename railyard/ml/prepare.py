@@ -159,15 +159,6 @@ class Preparation:
             entries += [F.when(value == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in self.categories[c]]
         return F.array(*entries)
 
-    def bin_inputs(self) -> list[Column]:
-        """Filled numeric values, then the number of each category (-1 if unseen), for the tree models."""
-        numbers = [self.filled(c).alias(c) for c in NUMERIC_FEATURES]
-        codes = [
-            F.coalesce(F.array_position(F.array(*[F.lit(v) for v in self.categories[c]]).cast("array<string>"), self.filled(c)), F.lit(0))
-            for c in CATEGORICAL_FEATURES
-        ]
-        return numbers + [(code - 1).cast("int").alias(c) for c, code in zip(CATEGORICAL_FEATURES, codes)]
-
     def label_index(self, label: str | Column = LABEL) -> Column:
         col = F.col(label) if isinstance(label, str) else label
         idx = F.array_position(F.array(*[F.lit(c) for c in self.classes]), col) - 1
@@ -256,25 +247,11 @@ def with_weights(df: DataFrame) -> DataFrame:
     return df.join(F.broadcast(class_weights(df)), LABEL, "left")
 
 
-def _ranked(train: DataFrame, seed: int) -> DataFrame:
-    """Rows with their ``_rank`` within the class, in the order of a seeded hash of their values."""
-    values = [F.col(c) for c in train.columns]
-    hashed = train.withColumn("_h", F.xxhash64(F.lit(seed), *values).cast("double"))
-    return global_row_number(hashed, "_h", tiebreak=values, group_cols=[LABEL], name="_rank").drop("_h")
-
-
-def bounded_sample(train: DataFrame, rows: int, seed: int = 42) -> DataFrame:
-    """At most about ``rows`` rows, of each class its share; all rows when there are no more."""
-    counts = {r[LABEL]: r["count"] for r in train.groupBy(LABEL).count().collect()}
-    total = sum(counts.values())
-    if total <= rows:
-        return train
-    kept = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, -(-rows * n // total))])
-    return _ranked(train, seed).filter(F.col("_rank") <= kept[F.col(LABEL)]).drop("_rank")
-
-
 def stratified_folds(train: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Assign rows to ``k`` folds: within each class, rows ranked by a seeded hash of their
     values go to folds in turn, so fold sizes per class differ by at most one.
     """
-    return _ranked(train, seed).withColumn("fold", ((F.col("_rank") - 1) % k).cast("int")).drop("_rank")
+    values = [F.col(c) for c in train.columns]
+    hashed = train.withColumn("_h", F.xxhash64(F.lit(seed), *values).cast("double"))
+    ranked = global_row_number(hashed, "_h", tiebreak=values, group_cols=[LABEL], name="_rank")
+    return ranked.withColumn("fold", ((F.col("_rank") - 1) % k).cast("int")).drop("_rank", "_h")

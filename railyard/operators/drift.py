@@ -13,7 +13,8 @@
   summed (p - q) * ln(p / q).
 
 Every metric accepts group columns (an hourly window, a block of observations), so the
-same code serves the whole table, hourly windows and count blocks.
+same code serves the whole table, hourly windows and count blocks. Served observations may also
+come as counts: a column ``n`` then says for how many observations a row stands.
 """
 
 from __future__ import annotations
@@ -47,6 +48,11 @@ def baseline_stats(train: DataFrame) -> DataFrame:
     ).orderBy("_o").drop("_o")
 
 
+def _counted(cur: DataFrame) -> DataFrame:
+    """Served observations with ``n``, the number each row stands for."""
+    return cur if "n" in cur.columns else cur.withColumn("n", F.lit(1).cast("long"))
+
+
 def _long_numeric(df: DataFrame, features: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
     return df.select(
         *group_cols,
@@ -67,7 +73,7 @@ def ks_distance(base: DataFrame, cur: DataFrame, group_cols: Sequence[str] = (),
     """Per (group, feature): n_base, n_cur and the exact two-sample KS distance ``d``."""
     g = list(group_cols)
     base_counts = _long_numeric(base, KS_FEATURES).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("nb"))
-    cur_counts = _long_numeric(cur, KS_FEATURES, g).groupBy(*g, "feature", "value").agg(F.count(F.lit(1)).alias("nc"))
+    cur_counts = _long_numeric(_counted(cur), KS_FEATURES, [*g, "n"]).groupBy(*g, "feature", "value").agg(F.sum("n").alias("nc"))
     n_base = base_counts.groupBy("feature").agg(F.sum("nb").alias("n_base"))
     # Training count at or below each served value: running count over the union, with
     # training rows ordered before served rows at an equal value.
@@ -122,8 +128,9 @@ def chi2_counts(base: DataFrame, cur: DataFrame, group_cols: Sequence[str] = ())
     g = list(group_cols)
     f = F.col(CHI2_FEATURE)
     b = base.agg(F.count_if(f == 0).alias("b0"), F.count_if(f == 1).alias("b1"))
-    c = cur.groupBy(*g).agg(F.count_if(f == 0).alias("c0"), F.count_if(f == 1).alias("c1"),
-                            F.count(f).alias("n_nonnull"))
+    c = _counted(cur).groupBy(*g).agg(*[
+        F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).alias(name)
+        for name, cond in (("c0", f == 0), ("c1", f == 1), ("n_nonnull", f.isNotNull()))])
     joined = c.crossJoin(F.broadcast(b))
     b0, b1, c0, c1 = (F.col(x).cast("double") for x in ("b0", "b1", "c0", "c1"))
     return joined.select(
@@ -145,7 +152,7 @@ def psi_shares(base: DataFrame, cur: DataFrame, group_cols: Sequence[str] = ())
     bc = _long_text(base, PSI_FEATURES).groupBy("feature", "code").agg(F.count(F.lit(1)).alias("nb"))
     bt = bc.groupBy("feature").agg(F.sum("nb").alias("tb"))
     bshare = bc.join(bt, "feature").select("feature", "code", (F.col("nb") / F.col("tb")).alias("base_share"))
-    cc = _long_text(cur, PSI_FEATURES, g).groupBy(*g, "feature", "code").agg(F.count(F.lit(1)).alias("nc"))
+    cc = _long_text(_counted(cur), PSI_FEATURES, [*g, "n"]).groupBy(*g, "feature", "code").agg(F.sum("n").alias("nc"))
     ct = cc.groupBy(*g, "feature").agg(F.sum("nc").alias("n_cur"))
     cshare = cc.join(ct, g + ["feature"]).select(*g, "feature", "code", (F.col("nc") / F.col("n_cur")).alias("cur_share"))
     groups = ct.select(*g, "feature", "n_cur")

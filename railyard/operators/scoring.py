@@ -4,6 +4,7 @@ The registry (``model_artifact``) names the served model: the active row with th
 greatest ``id_model``. Deactivating the newest active row therefore rolls back to the
 previous active one. The row's ``model_uri`` is resolved under the model root, a folder
 named by ``railyard.models.root`` (default: ``models`` under the working folder).
+Publishing a model adds a row; deleting or deactivating that row undoes it.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from railyard.ml.models import FittedModel, standard_probabilities
 from railyard.session import work_dir
-from railyard.sources.schemas import FEATURES
+from railyard.sources.schemas import FEATURES, MODEL_ARTIFACT
 
 MODEL_ROOT_CONF = "railyard.models.root"
 FALLBACK_CONF = "railyard.models.fallback_uri"
@@ -96,3 +97,18 @@ def predict_substitution(model: FittedModel, observations: DataFrame, model_name
         F.lit(model_name).alias("model_name"),
         F.lit(id_model).cast("long").alias("id_model"),
     )
+
+
+def with_published(registry: DataFrame, model_name: str, model_uri: str, n_rows_train: int, metrics: str) -> DataFrame:
+    """The registry with one more active row, whose id follows the greatest one."""
+    new = registry.agg((F.coalesce(F.max("id_model"), F.lit(0)) + 1).alias("id_model")).select(
+        "id_model", F.current_timestamp().alias("created_at"), F.lit(model_name).alias("model_name"),
+        F.lit(None).alias("sklearn_version"), F.lit(None).alias("trained_on_import_date"), F.lit(n_rows_train).alias("n_rows_train"),
+        F.lit(metrics).alias("metrics"), F.lit(model_uri).alias("model_uri"), F.lit(True).alias("is_active"))
+    return registry.unionByName(new.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in MODEL_ARTIFACT.fields]))
+
+
+def score_features(model: FittedModel, rows: DataFrame, keep: list[str], id_model: int | None) -> DataFrame:
+    """``keep`` of every row, the predicted class, one probability per standard class and the model's id."""
+    return model.score(rows).select(
+        *keep, "prediction", *standard_probabilities(F.col("proba"), model.classes), F.lit(id_model).cast("long").alias("id_model"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from railyard.functions.expr import NIGHT_CUTOFF, contains_ci, day_night, nonempty
 from railyard.functions.joins import fixed_dimension, station_fields
+from railyard.sources.by_station import TripsByStation
 from railyard.sources.tables import RailTables
 
 ENRICHED_COLUMNS = [
@@ -68,9 +69,12 @@ def enrich_trips(tables: RailTables, **filters) -> DataFrame:
         dep = dep.filter(c)
     for c in conds["arrivee"]:
         arr = arr.filter(c)
-    joined = t.join(dep, t["id_gare_depart"] == dep["depart_id_gare"], "inner").join(
-        arr, t["id_gare_arrivee"] == arr["arrivee_id_gare"], "inner"
-    )
+    return _with_arrival(t.join(dep, t["id_gare_depart"] == dep["depart_id_gare"], "inner"), arr, tables)
+
+
+def _with_arrival(departures: DataFrame, arr: DataFrame, tables: RailTables) -> DataFrame:
+    """Trips joined with their departure station, enriched with all the rest."""
+    joined = departures.join(arr, departures["id_gare_arrivee"] == arr["arrivee_id_gare"], "inner")
     joined = _line_and_operator(joined, tables)
     return joined.select(
         *[
@@ -82,6 +86,11 @@ def enrich_trips(tables: RailTables, **filters) -> DataFrame:
     )
 
 
+def enrich_stored_trips(stored: TripsByStation, tables: RailTables) -> DataFrame:
+    """``enrich_trips`` of trips stored by station: they meet their departure station where they lie."""
+    return _with_arrival(stored.departures(lambda gare: station_fields(gare, "depart")), station_fields(tables.gare, "arrivee"), tables)
+
+
 def store_predicates(
     id_operateur: str | None = None,
     id_ligne: str | None = None,

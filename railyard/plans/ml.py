@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 from railyard.ml import metrics as MT
 from railyard.ml import models as M
+from railyard.ml import intervals
 from railyard.ml.bundle import load_bundle, save_bundle
 from railyard.ml.prepare import (
     LABEL, SPLIT, check_labels, conform_features, fit_preparation, profile_features as profile,
     split_features as split_sets, stratified_folds as folds, with_weights,
 )
 from railyard.ml.training import TrainingRun
-from railyard.ml.trees import FITTERS
 from railyard.session import work_dir
 from railyard.sources.schemas import CATEGORICAL_FEATURES, CLASSES, NUMERIC_FEATURES
 from railyard.sources.tables import table_path
@@ -160,7 +160,7 @@ def fit_logistic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fit_forest(spark: SparkSession, base: str) -> DataFrame:
-    """Weighted random forest (300 trees, unbounded depth) fitted on train, test scored."""
+    """Weighted random forest (300 trees, depth up to 30) fitted on train, test scored."""
     return _single_fit(spark, base, "random_forest", M.FOREST_DEFAULT)
 
 
@@ -178,21 +178,11 @@ def _run(spark: SparkSession, base: str) -> TrainingRun:
     return TrainingRun(spark, table_path(base, "substitution_features"))
 
 
-def cross_validate(spark: SparkSession, base: str) -> DataFrame:
-    """Five-fold cross-validation of every candidate setting of the three families."""
+def tune_logistic(spark: SparkSession, base: str) -> DataFrame:
+    """Five-fold cross-validation of the logistic model's five penalties: 25 fits and their held-out metrics."""
     return _run(spark, base).cv()
 
 
-def summarize_cv(spark: SparkSession, base: str) -> DataFrame:
-    """Each family's best setting by mean cross-validated macro F1."""
-    return _run(spark, base).summary()
-
-
-def rank_candidates(spark: SparkSession, base: str) -> DataFrame:
-    """Leaderboard of the families by validation and cross-validated macro F1."""
-    return _run(spark, base).leaderboard()
-
-
 def train_substitution_model(spark: SparkSession, base: str) -> DataFrame:
     """The training run end to end; returns the test predictions of the final model."""
     run = _run(spark, base)
@@ -229,8 +219,10 @@ def importance_table(spark: SparkSession, model: M.FittedModel, top_n: int = 20)
     if model.family == "logistic_regression":
         coef = model.models[0].coefficientMatrix.toArray()
         values = [float(abs(coef[:, j]).mean()) for j in range(coef.shape[1])]
-    elif model.family in FITTERS:
-        values = model.models[0].importances().tolist()
+    elif model.family == "random_forest":
+        values = model.models[0].featureImportances.toArray().tolist()
+    elif model.family == "boosted":
+        values = (sum(m.featureImportances.toArray() for m in model.models) / len(model.models)).tolist()
     schema = "rank int, feature string, importance double"
     if values is None:
         return spark.createDataFrame([], schema)
@@ -302,6 +294,11 @@ def headline_metrics(spark: SparkSession, base: str) -> DataFrame:
     return MT.headline_metrics(_stand_in(spark, base), CLASSES, SCORE_COLUMNS)
 
 
+def metric_intervals(spark: SparkSession, base: str) -> DataFrame:
+    """95% confidence intervals of the stand-in scorer's headline metrics on the test set."""
+    return intervals.metric_intervals(_stand_in(spark, base), CLASSES, SCORE_COLUMNS)
+
+
 _SCORED = """
 WITH s AS (
   SELECT classe_substitution AS y_true,

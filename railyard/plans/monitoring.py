@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from railyard.functions.ranking import global_row_number
 from railyard.ml.prepare import SPLIT, conform_features, split_features
 from railyard.operators import drift as D
+from railyard.operators import history, incidents
 from railyard.operators import monitoring as ops
 from railyard.operators.scoring import validate_observations
 from railyard.plans.output import persist_as_table, write_parquet
@@ -110,19 +111,24 @@ def drift_by_window(spark: SparkSession, base: str) -> DataFrame:
     return out.orderBy("window_start", "_o").drop("_o")
 
 
-def drift_by_count(spark: SparkSession, base: str, block: int = BLOCK_SIZE) -> DataFrame:
-    """Drift per block of ``block`` consecutive valid observations (last partial block left out).
+def full_blocks(spark: SparkSession, base: str, block: int) -> tuple[DataFrame, DataFrame]:
+    """Served observations with their ``block``, and the blocks of exactly ``block`` observations.
 
     Observations are numbered in (sent_at, request_id, obs_index) order with bucketed
     running counts, not a single-partition window.
     """
     cur = served_sample(spark, base).withColumn("_t", F.unix_micros("sent_at").cast("double"))
     numbered = global_row_number(cur, "_t", tiebreak=[F.col("request_id"), F.col("obs_index")], name="_rn")
-    numbered = numbered.withColumn("block", F.floor((F.col("_rn") - 1) / block).cast("long"))
+    numbered = persist_as_table(spark, numbered.withColumn("block", F.floor((F.col("_rn") - 1) / block).cast("long")), "served_blocks")
     sizes = numbered.groupBy("block").agg(
         F.count(F.lit(1)).alias("_size"), F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")
     )
-    full = sizes.filter(F.col("_size") == block).drop("_size")
+    return numbered, sizes.filter(F.col("_size") == block).drop("_size")
+
+
+def drift_by_count(spark: SparkSession, base: str, block: int = BLOCK_SIZE) -> DataFrame:
+    """Drift per block of ``block`` consecutive valid observations (last partial block left out)."""
+    numbered, full = full_blocks(spark, base, block)
     blocks = numbered.join(full.select("block"), "block", "left_semi")
     out = D.drift_rows(training_sample(spark, base), blocks, ["block"]).join(full, "block")
     return out.select("block", "first_sent_at", "last_sent_at", "feature", "metric", "n_cur", "value", "_o").orderBy(
@@ -140,6 +146,17 @@ def monitoring_alerts(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path).orderBy("alert", "subject", "window_start")
 
 
+def latency_history(spark: SparkSession, base: str) -> DataFrame:
+    """Latency percentiles of every day, week and month, from a stored five-minute summary."""
+    summary = persist_as_table(spark, history.latency_summary(_events(spark, base)), "latency_summary")
+    return history.latency_periods(summary)
+
+
+def service_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Alerts at most 15 minutes apart as one incident each; the incidents table is written and read back."""
+    return persist_as_table(spark, incidents.service_incidents(monitoring_alerts(spark, base)), "service_incidents")
+
+
 # Reference SQL for the log-based jobs: the log parsed independently in SQL.
 _EVENTS = r"""
 lines AS (SELECT value, min(ingested_at) AS ingested_at FROM prediction_log GROUP BY value),

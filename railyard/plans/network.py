@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railyard.operators import importance, journeys
 from railyard.operators import network as ops
 from railyard.sources.tables import load_tables
 
@@ -235,3 +236,33 @@ SELECT d.id_gare AS depart_id_gare, d.nom_officiel AS depart_nom, d.ville AS dep
 FROM trajet t JOIN gare d ON d.id_gare = t.id_gare_depart JOIN gare a ON a.id_gare = t.id_gare_arrivee
 GROUP BY ALL
 """
+
+
+def city_journeys(spark: SparkSession, base: str) -> DataFrame:
+    """Fastest journey between every two cities, direct or with one change of at least ten minutes."""
+    tables = load_tables(spark, base)
+    return journeys.city_journeys(spark, tables.trajet, tables.gare)
+
+
+CITY_JOURNEYS_SQL = """
+WITH t AS (
+  SELECT DISTINCT d.code_pays AS dp, d.ville AS dv, a.code_pays AS ap, a.ville AS av, id_gare_depart AS s, id_gare_arrivee AS e,
+         epoch(CAST(heure_depart AS TIME))::BIGINT AS leaves, duree_minutes::BIGINT * 60 AS takes
+  FROM trajet JOIN gare d ON id_gare_depart = d.id_gare JOIN gare a ON id_gare_arrivee = a.id_gare WHERE duree_minutes > 0
+), j AS (
+  SELECT dp, dv, ap, av, takes, takes AS direct FROM t
+  UNION ALL
+  SELECT x.dp, x.dv, y.ap, y.av,
+         x.takes + 600 + (((y.leaves - x.leaves - x.takes - 600) % 86400) + 86400) % 86400 + y.takes, NULL
+  FROM t x JOIN t y ON x.e = y.s
+)
+SELECT dp AS depart_code_pays, dv AS depart_ville, ap AS arrivee_code_pays, av AS arrivee_ville, min(takes) / 60.0::DOUBLE AS duree_min,
+       CAST(min(direct) / 60 AS INTEGER) AS direct_min, CASE WHEN min(direct) = min(takes) THEN 0 ELSE 1 END AS correspondances
+FROM j WHERE dp <> ap OR dv <> av GROUP BY ALL
+"""
+
+
+def station_importance(spark: SparkSession, base: str) -> DataFrame:
+    """Stations by the importance of the stations whose trains lead to them."""
+    tables = load_tables(spark, base)
+    return importance.station_importance(spark, tables.trajet, tables.gare)

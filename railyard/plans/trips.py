@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railyard.operators import trips as ops
 from railyard.plans.output import persist_as_table
+from railyard.sources.by_station import store_by_station
 from railyard.sources.tables import load_tables
 
 NIGHT = "CASE WHEN t.heure_depart < '18:00:00' THEN 'jour' ELSE 'nuit' END"
@@ -138,3 +139,12 @@ LEFT JOIN localisation la ON a.code_pays = la.code_pays AND a.ville = la.ville
 LEFT JOIN ligne l ON t.id_ligne = l.id_ligne
 LEFT JOIN operateur o ON t.id_operateur = o.id_operateur
 """
+
+
+def enrich_stored_trips(spark: SparkSession, base: str) -> DataFrame:
+    """The enriched trips, from trips and stations first stored by station."""
+    tables = load_tables(spark, base)
+    return ops.enrich_stored_trips(store_by_station(spark, tables.trajet, tables.gare), tables)
+
+
+ENRICH_STORED_TRIPS_SQL = ENRICH_TRIPS_SQL

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.operators import drift as D
+from railyard.operators import incidents as I
 from railyard.operators import monitoring as M
 from railyard.operators.scoring import validate_observations
 from railyard.plans.monitoring import training_sample
@@ -130,7 +131,7 @@ def _observation_counts(spark: SparkSession, base: str) -> DataFrame:
         .withWatermark("sent_at", LATENESS)
         .dropDuplicatesWithinWatermark(["request_id"])
     )
-    obs = R.observations_of(R.parse_requests(requests))
+    obs = R.observations_of(R.parse_payloads(requests))
     valid = validate_observations(obs).filter(F.col("valid"))
     numeric = D.KS_FEATURES + [D.CHI2_FEATURE]
     entries = [
@@ -148,9 +149,8 @@ def _observation_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def drift_batch(base_sample: DataFrame, counts: DataFrame) -> DataFrame:
     """Drift rows of closed windows from their per-value counts."""
-    rows = counts.select("window_start", "feature", "dv", "sv", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
-    cur = rows.select(
-        "window_start",
+    cur = counts.select(
+        "window_start", "n",
         *[F.when(F.col("feature") == f, F.col("dv")).alias(f) for f in D.KS_FEATURES + [D.CHI2_FEATURE]],
         *[F.when(F.col("feature") == f, F.col("sv")).alias(f) for f in D.PSI_FEATURES],
     )
@@ -168,3 +168,52 @@ def drift_by_window_stream(spark: SparkSession, base: str) -> DataFrame:
 
     _run(counts.writeStream.outputMode("append").foreachBatch(sink), folder)
     return read_output(spark, os.path.join(folder, "drift"), DRIFT_SCHEMA).orderBy("window_start", "feature")
+
+
+INCIDENT_LATENESS = "24 hours"
+INCIDENT_SCHEMA = (
+    "alert string, subject string, incident_start timestamp, incident_end timestamp, windows long, worst_value double, threshold double"
+)
+WINDOW_SCHEMA = (
+    "window_start timestamp, requests long, error_rate double, calls long, calls_in_time long, p99_ms double, _load_failures long, batch_id int"
+)
+
+
+def _window_alerts(rows: DataFrame) -> DataFrame:
+    """Alerts of the windows; whether the p99 is too high is told exactly by the number of calls in time."""
+    slow = F.col("calls_in_time") * 100 < F.col("calls") * 99
+    p99 = F.when(slow, F.greatest("p99_ms", F.lit(M.P99_LIMIT_MS + 0.001)))
+    return _health_alerts(rows.withColumn("p99_ms", p99))
+
+
+def service_incidents_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Incidents of the service log while they happen; late lines of up to a day correct them.
+
+    Every batch of arrivals appends the windows it changed. The incidents table is made anew from the
+    latest state of each window, as a folder of its own, so readers always find one whole table.
+    """
+    folder = stream_folder(spark, "service_incidents", base)
+    windows, incidents = os.path.join(folder, "windows"), os.path.join(folder, "incidents")
+    lines = L.parse_lines(read_table_stream(spark, base, "prediction_log", PREDICTION_LOG)).filter(F.col("is_event"))
+    events = lines.withWatermark("ts", INCIDENT_LATENESS).dropDuplicatesWithinWatermark(["value"])
+    predict = F.col("event") == "predict"
+    latency = F.when(predict, F.col("latency_ms"))
+    changed = events.groupBy(F.window("ts", "5 minutes").alias("w")).agg(
+        F.count_if(predict).alias("requests"), F.count_if(predict & (F.col("status") >= 500)).alias("errors"),
+        F.count(latency).alias("calls"), F.count_if(latency <= M.P99_LIMIT_MS).alias("calls_in_time"),
+        F.percentile_approx(latency, 0.99, P99_ACCURACY).alias("p99_ms"),
+        F.count_if(F.col("model_load_status") == M.MODEL_LOAD_FAILED).alias("_load_failures"),
+    ).select(
+        F.col("w.start").alias("window_start"), "requests", F.try_divide("errors", "requests").alias("error_rate"),
+        "calls", "calls_in_time", "p99_ms", "_load_failures")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, windows, batch_id)
+        seen = spark.read.schema(WINDOW_SCHEMA).parquet(windows).where(F.col("batch_id") <= batch_id)
+        latest = seen.groupBy("window_start").agg(F.max_by(F.struct(*[c for c in seen.columns if c != "window_start"]), "batch_id").alias("now"))
+        write_batch(I.service_incidents(_window_alerts(latest.select("window_start", "now.*"))), incidents, batch_id)
+
+    _run(changed.writeStream.outputMode("update").foreachBatch(sink), folder)
+    tables = spark.read.schema(INCIDENT_SCHEMA + ", batch_id int").parquet(incidents)
+    newest = tables.agg(F.max("batch_id").alias("batch_id"))  # one row
+    return tables.join(F.broadcast(newest), "batch_id").drop("batch_id")

@@ -28,7 +28,8 @@ def test_malformed_times_are_rejected(spark):
 def test_only_whole_json_payloads_are_accepted(spark):
     one = json.dumps(dict.fromkeys(FEATURES, "1"))
     good = [one, "\n" + one, f" [{one}, {one}] ", "[]"]
-    bad = [f"{one},{one}", one + "]", f"[{one}] xx", one[:-1], "", None, "3", f"[{one}"]
+    bad = [f"{one},{one}", one + "]", f"[{one}] xx", one[:-1], "", None, "3", f"[{one}",
+           one + ',"x":1', f'[{one}],"x":[1]', one + ',"list":[]', f'{one},true', f"[{one}],[{one}]"]
     rows = spark.createDataFrame(list(enumerate(good + bad)), "request_id long, payload string").withColumns(
         {"sent_at": F.current_timestamp(), "received_at": F.current_timestamp()})
     found = {r["request_id"]: r["reason"] for r in parse_requests(rows).collect()}

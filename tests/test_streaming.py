@@ -94,3 +94,15 @@ def test_score_stream_equals_batch_and_resumes(spark, tiny):
         assert again.count() == stream.count()
     finally:
         spark.conf.unset(SC.MODEL_ROOT_CONF)
+
+
+def test_incident_stream_equals_batch(spark, tiny):
+    from railyard.operators.incidents import service_incidents
+
+    stream = SM.service_incidents_stream(spark, tiny)
+    kinds = ["latency_p99", "error_rate", "model_load"]
+    batch = service_incidents(MO.monitoring_alerts(PM._events(spark, tiny), None).filter(F.col("alert").isin(kinds)))
+    cols = ["alert", "subject", "incident_start", "incident_end", "windows", "threshold"]
+    assert stream.count() > 0
+    assert _rows(stream, cols) == _rows(batch, cols)
+    assert _rows(SM.service_incidents_stream(spark, tiny), cols) == _rows(batch, cols)
