@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railyard.operators import quality
+from railyard.operators import quality, stations
 from railyard.plans.output import write_parquet
 from railyard.session import new_output_dir
-from railyard.sources.tables import load_report, load_tables
+from railyard.sources.tables import load_report, load_tables, read_table
 
 
 def load_rail_tables(spark: SparkSession, base: str) -> DataFrame:
@@ -136,3 +137,11 @@ WITH t AS (
 )
 SELECT * FROM r WHERE len(reasons) > 0
 """
+
+
+def repair_stations(spark: SparkSession, base: str) -> DataFrame:
+    """Stations that meet the store's constraints, mended where possible; the others are quarantined with reasons."""
+    found = stations.repair_stations(read_table(spark, base, "gare"), read_table(spark, base, "localisation"))
+    run = new_output_dir(spark, "repair_stations")
+    write_parquet(found.where(F.size("reasons") > 0), os.path.join(run, "quarantine"))
+    return spark.read.parquet(write_parquet(found.where(F.size("reasons") == 0).drop("reasons"), os.path.join(run, "gare")))

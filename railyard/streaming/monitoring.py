@@ -22,7 +22,7 @@ from railyard.plans.monitoring import training_sample
 from railyard.sources import logs as L
 from railyard.sources import requests as R
 from railyard.sources.schemas import CLASSES, PREDICTION_LOG, PREDICT_REQUESTS
-from railyard.streaming.common import LATENESS, read_output, read_table_stream, stream_folder, write_batch
+from railyard.streaming.common import LATENESS, read_newest, read_output, read_table_stream, stream_folder, write_batch
 
 P99_ACCURACY = 10000
 
@@ -214,6 +214,4 @@ def service_incidents_stream(spark: SparkSession, base: str) -> DataFrame:
         write_batch(I.service_incidents(_window_alerts(latest.select("window_start", "now.*"))), incidents, batch_id)
 
     _run(changed.writeStream.outputMode("update").foreachBatch(sink), folder)
-    tables = spark.read.schema(INCIDENT_SCHEMA + ", batch_id int").parquet(incidents)
-    newest = tables.agg(F.max("batch_id").alias("batch_id"))  # one row
-    return tables.join(F.broadcast(newest), "batch_id").drop("batch_id")
+    return read_newest(spark, incidents, INCIDENT_SCHEMA)
