@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railyard.functions.ranking import running_sums
+from railyard.functions.ranking import global_row_number, running_sums
 
 KS_FEATURES = ["duree_minutes", "heure_decimale"]
 CHI2_FEATURE = "is_transfrontalier"
@@ -199,3 +199,22 @@ def drift_rows(base: DataFrame, cur: DataFrame, group_cols: Sequence[str]) -> Da
         *g, "feature", "metric", F.coalesce(F.col("n_cur"), F.lit(0)).cast("long").alias("n_cur"),
         F.when(F.coalesce(F.col("n_cur"), F.lit(0)) > 0, F.col("value")).alias("value"), "_o",
     )
+
+
+def count_blocks(observations: DataFrame, size: int, first: int = 0) -> DataFrame:
+    """Observations with their ``block`` of ``size``, numbered from ``first``.
+
+    They are ordered by (sent_at, request_id, obs_index) with bucketed running counts, not in a
+    single-partition window.
+    """
+    timed = observations.withColumn("_t", F.unix_micros("sent_at").cast("double"))
+    numbered = global_row_number(timed, "_t", tiebreak=[F.col("request_id"), F.col("obs_index")], name="_rn")
+    return numbered.withColumn("block", F.floor((F.col("_rn") - 1) / size).cast("long") + first).drop("_t", "_rn")
+
+
+def full_blocks(numbered: DataFrame, size: int) -> DataFrame:
+    """The blocks of exactly ``size`` observations, with their first and last ``sent_at``."""
+    sizes = numbered.groupBy("block").agg(
+        F.count(F.lit(1)).alias("_size"), F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")
+    )
+    return sizes.filter(F.col("_size") == size).drop("_size")

@@ -9,7 +9,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.functions.ranking import global_row_number
 from railyard.ml.prepare import SPLIT, conform_features, split_features
 from railyard.operators import drift as D
 from railyard.operators import history, incidents
@@ -112,18 +111,9 @@ def drift_by_window(spark: SparkSession, base: str) -> DataFrame:
 
 
 def full_blocks(spark: SparkSession, base: str, block: int) -> tuple[DataFrame, DataFrame]:
-    """Served observations with their ``block``, and the blocks of exactly ``block`` observations.
-
-    Observations are numbered in (sent_at, request_id, obs_index) order with bucketed
-    running counts, not a single-partition window.
-    """
-    cur = served_sample(spark, base).withColumn("_t", F.unix_micros("sent_at").cast("double"))
-    numbered = global_row_number(cur, "_t", tiebreak=[F.col("request_id"), F.col("obs_index")], name="_rn")
-    numbered = persist_as_table(spark, numbered.withColumn("block", F.floor((F.col("_rn") - 1) / block).cast("long")), "served_blocks")
-    sizes = numbered.groupBy("block").agg(
-        F.count(F.lit(1)).alias("_size"), F.min("sent_at").alias("first_sent_at"), F.max("sent_at").alias("last_sent_at")
-    )
-    return numbered, sizes.filter(F.col("_size") == block).drop("_size")
+    """Served observations with their ``block``, and the blocks of exactly ``block`` observations."""
+    numbered = persist_as_table(spark, D.count_blocks(served_sample(spark, base), block), "served_blocks")
+    return numbered, D.full_blocks(numbered, block)
 
 
 def drift_by_count(spark: SparkSession, base: str, block: int = BLOCK_SIZE) -> DataFrame:
