@@ -27,8 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         def rank(node: str) -> Column:
             return F.struct(F.xxhash64(F.lit(turn), node).alias("hash"), F.col(node).alias("node"))
 
-        nearest = edges.groupBy("src").agg(F.least(F.min(rank("dst")), F.min(rank("src"))).alias("least"))
-        moves = edges.join(nearest.select(F.col("src").alias("dst"), "least"), "dst").groupBy("src").agg(F.min("least").alias("least"))
+        # Written first, so that the join can split a node with very many links.
+        nearest = stored(edges.groupBy(F.col("src").alias("dst")).agg(F.least(F.min(rank("dst")), F.min(rank("src"))).alias("least")), "component-nearest")
+        moves = edges.join(nearest, "dst").groupBy("src").agg(F.min("least").alias("least"))
         moves = stored(moves.select(F.col("src").alias("old"), F.col("least.node").alias("new")), "component-moves")
         nodes = stored(
             nodes.join(moves, nodes["component"] == moves["old"], "left")

@@ -25,6 +25,7 @@ BLOCKS = 8  # of 8 bits each
 # Of two shingle multisets with similarity 0.8, fingerprints differ in 10 bits of 64 on average
 # and in more than 20 once in several thousand times.
 RADIUS = 20
+STEP = 1 << 14  # windows fingerprinted at once
 
 
 def plain(text: str | None) -> str:
@@ -34,17 +35,41 @@ def plain(text: str | None) -> str:
 
 def _bits(hashes: np.ndarray) -> np.ndarray:
     """One row of 64 values, 1 or -1, for each hash."""
-    return np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").astype(np.int32) * 2 - 1
+    return np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").view(np.int8) * np.int8(2) - np.int8(1)
 
 
 def _pack(sums: np.ndarray) -> np.ndarray:
     return np.packbits(sums > 0, axis=1, bitorder="little")
 
 
-def weighted_similarity(a: Counter, b: Counter) -> float:
-    """Shared shingles over all shingles, each as often as it occurs."""
-    shared = sum((a & b).values())
-    return shared / (a.total() + b.total() - shared)
+def covering_starts(positions: np.ndarray, size: int, length: int) -> np.ndarray:
+    """Starts of all windows of ``size`` shingles, of ``length``, that hold one of the positions."""
+    change = np.zeros(length - size + 2, np.int64)
+    np.add.at(change, np.clip(positions - size + 1, 0, length - size), 1)
+    np.add.at(change, np.clip(positions, 0, length - size) + 1, -1)
+    return np.nonzero(np.cumsum(change))[0]
+
+
+def window_similarities(item: Counter, hashes: np.ndarray, starts: np.ndarray, size: int) -> Iterator[float]:
+    """For each window, its shared shingles with the item over all shingles, each as often as it occurs.
+
+    Starts ascend, and the counts of one window are carried on to the next.
+    """
+    total = item.total() + size
+    held: Counter = Counter()
+    shared = left = right = 0
+    for start in starts.tolist():
+        if start >= right:
+            held.clear()
+            shared, left, right = 0, start, start
+        for h in hashes[right:start + size].tolist():
+            held[h] += 1
+            shared += held[h] <= item[h]
+        for h in hashes[left:start].tolist():
+            shared -= held[h] <= item[h]
+            held[h] -= 1
+        left, right = start, start + size
+        yield shared / (total - shared)
 
 
 class ItemIndex:
@@ -79,13 +104,17 @@ class ItemIndex:
         sums = np.vstack([np.zeros((1, 64), np.int32), np.cumsum(_bits(hashes), axis=0, dtype=np.int32)])
         for item, positions in at.items():
             size = min(int(self.sizes[item]), len(hashes))
-            starts = np.unique(np.clip(np.array(positions)[:, None] - np.arange(size)[None], 0, len(hashes) - size))
-            prints = _pack(sums[starts + size] - sums[starts])
-            likely = reduce(np.logical_or, (self.blocks[b][prints[:, b], item] for b in range(BLOCKS)))
-            starts, prints = starts[likely], prints[likely]
-            starts = starts[np.bitwise_count(prints ^ self.prints[item]).sum(axis=1) <= self.radius]
-            scored = [(weighted_similarity(self.counts[item], Counter(hashes[s:s + size].tolist())), -int(s)) for s in starts]
-            if scored and (best := max(scored))[0] >= similarity:
+            starts = covering_starts(np.array(positions), size, len(hashes))
+            near = []
+            for part in np.split(starts, range(STEP, len(starts), STEP)):
+                prints = _pack(sums[part + size] - sums[part])
+                likely = reduce(np.logical_or, (self.blocks[b][prints[:, b], item] for b in range(BLOCKS)))
+                part, prints = part[likely], prints[likely]
+                near.append(part[np.bitwise_count(prints ^ self.prints[item]).sum(axis=1) <= self.radius])
+            starts = np.concatenate(near)
+            scores = window_similarities(self.counts[item], hashes, starts, size)
+            best = max(zip(scores, (-starts).tolist(), strict=True), default=(-1.0, 0))
+            if best[0] >= similarity:
                 yield self.keys[item], best[0], -best[1], size + self.shingle - 1
 
 

@@ -71,7 +71,7 @@ def document_shards(spark: SparkSession, base_path: str) -> DataFrame:
     docs = read(spark, base_path, "documents").select(
         "doc_id", text_bytes(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
-    return sharding.assign_shards(docs, "doc_id", "size", SHARDS).select(
+    return sharding.assign_shards(docs, "doc_id", "size", SHARDS, ties=["text_crc32"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

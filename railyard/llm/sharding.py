@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import bisect
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CELLS = 1 << 16
+# One task numbers a shard's slots over row numbers that differ only in so many last bits.
+STRETCH_BITS = 20
 VIRTUAL_NODES = 128
 
 
@@ -52,12 +55,12 @@ def place_cells(loads: dict[int, int], shards: int, slack: float = 0.0) -> dict[
     return placed
 
 
-def assign_shards(df: DataFrame, key: str, size: str, shards: int, slack: float = 0.0) -> DataFrame:
+def assign_shards(df: DataFrame, key: str, size: str, shards: int, slack: float = 0.0, ties: Sequence[str] = ()) -> DataFrame:
     """Every row with its ``shard`` (0 to shards - 1) and its ``slot`` in the shard, gapless from 0.
 
     ``size`` is the row's load (null: 0). Rows are hashed by key and size, so rows that repeat
     a key may be spread; a null key is a key like any other. Equal rows take neighbouring
-    slots. Columns of ``df`` named ``shard`` or ``slot`` are replaced. An empty table gives an
+    slots; rows that agree in key and size follow in the order of the columns ``ties``. Columns of ``df`` named ``shard`` or ``slot`` are replaced. An empty table gives an
     empty result. The totals brought to the driver are at most ``CELLS`` rows.
     """
     spark = df.sparkSession
@@ -71,10 +74,26 @@ def assign_shards(df: DataFrame, key: str, size: str, shards: int, slack: float
         slots.append((r["__cell"], shard, first[shard]))
         first[shard] += r["n"]
     plan = spark.createDataFrame(slots, "__cell int, shard int, __first long")
-    order = Window.partitionBy("__cell").orderBy(key, size)
+    order = Window.partitionBy("__cell").orderBy(key, size, *ties)
     return (
         rows.withColumn("slot", F.row_number().over(order).cast("long") - 1)
         .join(F.broadcast(plan), "__cell")
         .withColumn("slot", F.col("slot") + F.col("__first"))
         .drop("__cell", "__first")
     )
+
+
+def keep_order(df: DataFrame, row: str) -> DataFrame:
+    """Rows that have a ``shard``, with each shard's slots numbered in the order of the whole number ``row``.
+
+    Stretches of row numbers are counted by themselves, so no task sorts a whole shard.
+    """
+    rows = df.drop("slot").withColumn("__stretch", F.shiftright(row, STRETCH_BITS))
+    before = Window.partitionBy("shard").orderBy("__stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("shard", "__stretch").agg(F.count("*").alias("n")).select(
+        "shard", "__stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__start"))
+    order = Window.partitionBy("shard", "__stretch").orderBy(row)
+    return (
+        rows.withColumn("slot", F.row_number().over(order).cast("long") - 1).join(starts, ["shard", "__stretch"])
+        .withColumn("slot", F.col("slot") + F.col("__start")).drop("__stretch", "__start")
+    )

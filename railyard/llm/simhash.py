@@ -130,8 +130,10 @@ def near_duplicates(df: DataFrame, key: str, text: str, shingle: int, radius: in
     rows = stored(fingerprints(df, key, text, shingle), "simhash")
     prints = rows.groupBy("fingerprint").agg(F.min("key").alias("least"))
     links = connected_components(fingerprint_links(prints.select("fingerprint"), radius))
-    prints = prints.join(links, prints["fingerprint"] == links["node"], "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
-    least = prints.groupBy("component").agg(F.min("least").alias("component_id"))
-    found = prints.join(least, "component").select("fingerprint", "component_id")
+    prints = stored(prints.join(links, prints["fingerprint"] == links["node"], "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component")), "simhash-prints")
+    # Grouped tables are written before they are joined, so that the joins can split a large component
+    # and a fingerprint that very many rows share.
+    least = stored(prints.groupBy("component").agg(F.min("least").alias("component_id")), "simhash-components")
+    found = stored(prints.join(least, "component").select("fingerprint", "component_id"), "simhash-found")
     return rows.join(found, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")

@@ -92,7 +92,8 @@ def judge_urls(df: DataFrame, rules: DataFrame, url: str = "url", default: str =
     # The checkpoint fixes which range each row fell into before the ranges are linked.
     ranged = (
         keys.unionByName(stacks)
-        .repartitionByRange("key", F.col("stack").isNull())
+        # Home pages of one domain share their key for it; the host and path split them.
+        .repartitionByRange("key", F.col("stack").isNull(), "host", "path")
         .withColumn("part", F.spark_partition_id())
         .checkpoint()
     )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
-from railyard.llm.decontamination import find_leaks, plain
+from railyard.llm.decontamination import ItemIndex, find_leaks, plain
+from railyard.llm.simhash import shingle_hashes
 
 from .conftest import words
 
@@ -45,3 +47,17 @@ def test_leaks_against_all_windows(spark, odd_docs, no_docs, odd_rows):
     assert all(abs(found[k] - wanted[k]) < 1e-9 for k in wanted)
     assert find_leaks(no_docs, table).count() == 0
     assert find_leaks(df, table.where("false")).count() == 0
+
+
+def test_a_very_long_item_takes_memory_in_proportion_to_the_text():
+    rng = random.Random(5)
+    item = words(rng, 20_000).split()
+    index = ItemIndex([(7, shingle_hashes(" ".join(item), 5))], 5)
+    copied = [w if i % 100 else "changed" for i, w in enumerate(item)]
+    text = " ".join(words(rng, 3000).split() + copied + words(rng, 3000).split())
+    tracemalloc.start()
+    found = list(index.matches(text, 0.8))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [(f[0], f[2], f[3]) for f in found] == [(7, 3000, 20_000)] and found[0][1] > 0.9
+    assert peak < 1000 * len(text.split())  # bytes a word

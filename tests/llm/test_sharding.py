@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from railyard.llm.sharding import CELLS, assign_shards, place_cells
+from railyard.llm.sharding import CELLS, STRETCH_BITS, assign_shards, keep_order, place_cells
 
 
 def test_shards_are_balanced_and_slots_gapless(spark):
@@ -36,3 +36,17 @@ def test_another_shard_moves_few_cells():
     moved = sum(before[c] != after[c] for c in loads) / len(loads)
     assert moved < 0.2
     assert max(list(before.values()).count(s) for s in range(24)) <= 1.1 * len(loads) / 24
+
+
+def test_rows_equal_in_key_and_size_take_slots_in_a_fixed_order(spark):
+    df = spark.createDataFrame([(1, 9, t) for t in range(50)], "doc_id long, size long, text_sum long")
+    slots = [{r["text_sum"]: r["slot"] for r in assign_shards(df.repartition(n), "doc_id", "size", 3, ties=["text_sum"]).collect()} for n in (1, 7)]
+    assert slots[0] == slots[1] == {t: t for t in range(50)}
+
+
+def test_shards_keep_the_order_of_rows(spark):
+    numbers = [(n << STRETCH_BITS) // 7 for n in range(200)] + [1 << 40, (1 << 40) + 1]
+    df = spark.createDataFrame([(n, i % 3) for i, n in enumerate(numbers)], "row long, shard int").repartition(5)
+    for shard in range(3):
+        rows = keep_order(df, "row").where(f"shard = {shard}").orderBy("slot").collect()
+        assert [(r["row"], r["slot"]) for r in rows] == [(n, i) for i, n in enumerate(numbers[shard::3])]

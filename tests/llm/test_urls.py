@@ -32,3 +32,11 @@ def test_longest_fitting_rule_decides(spark, rules):
     found = {r["id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in judge_urls(df.repartition(5), rule_table(spark, rules)).collect()}
     assert found == {i: expected(u, rules) for i, u in enumerate(many)}
     assert judge_urls(df.where("false"), rule_table(spark, rules)).count() == 0
+
+
+def test_home_pages_of_one_domain_and_its_rules(spark):
+    """Very many hosts share the key of their domain; each still finds the rules for it."""
+    hosts = spark.range(20_000).selectExpr("id", "concat('http://h', id, '.com') as url")
+    rules = rule_table(spark, [("com", "", "block"), ("h7.com", "", "allow")])
+    found = {(r["rule"], r["verdict"]): r["count"] for r in judge_urls(hosts, rules).groupBy("rule", "verdict").count().collect()}
+    assert found == {("com", "block"): 19_999, ("h7.com", "allow"): 1}
