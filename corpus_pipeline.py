@@ -62,9 +62,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFra
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, base_path: str) -> DataFrame:
-    """Every document with its ``shard`` and its ``slot`` there, which replace columns of these names."""
-    sized = packed(docs.drop("shard", "slot"), text_bytes(F.col("text")))
-    return sharding.assign_shards(sized, "doc_id", "size", SHARDS).select("doc.*", "shard", "slot")
+    """Every document with its ``shard`` and its ``slot`` there, which replace columns of these names.
+
+    Shards keep the order in which the mix is read, so copies of a document stay apart.
+    """
+    rows = numbered(docs.drop("shard", "slot")).select("row", "doc.doc_id", text_bytes(F.col("doc.text")).alias("size"), "doc")
+    placed = sharding.assign_shards(rows, "doc_id", "size", SHARDS)
+    return sharding.keep_order(placed, "row").select("doc.*", "shard", "slot")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
