@@ -59,3 +59,13 @@ def test_whole_run(spark, base):
     assert found and not found & {60, 7, 45, 48}
     assert len({(r["shard"], r["slot"]) for r in rows}) == len(rows)
     assert all(0 <= r["shard"] < corpus_pipeline.SHARDS for r in rows)
+
+
+def test_copies_of_a_document_are_kept_apart(spark):
+    """Shards follow the mix, which takes a small source's documents again only after all others."""
+    rows = [(i, f"w{i} " * 20, "big") for i in range(3000)] + [(5000 + i, f"v{i} " * 20, "small") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    stages = dict(corpus_pipeline.STAGES)
+    dealt = stages["sharding"](spark, stages["mixing"](spark, docs, ""), "").orderBy("shard", "slot").collect()
+    assert len(dealt) > len({r["doc_id"] for r in dealt})
+    assert not [a["doc_id"] for a, b in zip(dealt, dealt[1:]) if a["doc_id"] == b["doc_id"] and a["shard"] == b["shard"]]
