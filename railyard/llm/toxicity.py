@@ -9,6 +9,7 @@ from the labels.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect
 from collections import Counter, defaultdict
@@ -34,6 +35,7 @@ MARK = re.compile(r"""["“”„«»'‘’\n]""")
 # A mark opens a quotation after white space, except where it stands for left-out letters, as in 'cause.
 OPENS = re.compile(r"""(?<![^\s(])(["“„«]|['‘](?!(bout|cause|cuz|em|n|round|til|till|tis|twas)\b))""")
 CLOSES = re.compile(r"""["“”»'’](?!\w)""")
+SKETCH = 4  # hashes by which near copies are told
 SHORTEST_STEM, LONGEST_STEM = 4, 24  # letters; longer runs are links or data, not terms
 
 
@@ -137,28 +139,32 @@ def choose_terms(counts: dict[str, int]) -> list[str]:
 
 
 def fit_toxicity(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                 rows: int = 20_000, support: int = 10, precision: float = 0.9) -> ToxicityModel:
+                 rows: int = 20_000, chance: float = 1e-4, precision: float = 0.9, spread: int = 50) -> ToxicityModel:
     """Learn from at most ``rows`` labelled texts, those with the smallest hash of their key.
 
     ``labels`` has the key and ``toxic`` (0 or 1; null rows are left out, and of repeated keys
-    the largest label counts). A term must occur in ``support`` toxic texts, and in one of
-    every 50, and at least ``precision`` of the texts with it must be toxic: so many do not
-    agree by chance, though a text has thousands of stems. Without any labels the model has the
-    common insults alone.
+    the largest label counts). Near copies with one label are learned from once: those that share
+    their ``SKETCH`` smallest shingle hashes. At least ``precision`` of the texts with a term must be
+    toxic, and so many toxic ones must be unlikely to meet by chance: the bound on that probability
+    must be below ``chance``. One of every ``spread`` toxic texts must use the term, or the words of
+    a few alike texts would count as terms. Without any labels the model has the common insults alone.
     """
     chosen = (
         labels.where(F.col("toxic").isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64(key)).limit(rows)
     )
     labelled = df.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key)
-    # Near copies mostly share their smallest shingle hash; one of them speaks for all.
-    alike = labelled.groupBy(F.array_min(shingle_hashes(F.col("text")))).agg(F.min(F.struct("text", "toxic")).alias("one"))
-    sample = stored(alike.select("one.*"), "toxicity-sample")
-    toxic = sample.where("toxic = 1").count()
+    sketch = F.slice(F.array_sort(shingle_hashes(F.col("text"))), 1, SKETCH)
+    alike = labelled.groupBy(sketch, "toxic").agg(F.min("text").alias("text"))
+    sample = stored(alike.select("text", "toxic"), "toxicity-sample")
+    usual, toxic = sample.agg(F.coalesce(F.avg("toxic"), F.lit(0.0)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    both, share = F.col("toxic") + F.col("clean"), F.col("toxic") / (F.col("toxic") + F.col("clean"))
+    # Chernoff's bound: texts times the divergence of the term's share from the usual one.
+    surprise = both * (share * F.log(share / usual) + F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0))
     found = (
         sample.mapInPandas(_stem_counts, "stem string, toxic long, clean long")
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= max(support, toxic // 50)) & (F.col("toxic") >= precision * (F.col("toxic") + F.col("clean"))))
+        .where((F.col("toxic") >= max(1, toxic // spread)) & (share >= precision) & (share > usual) & (surprise >= -math.log(chance)))
         .collect()
     )
     terms = sorted({i + END for i in INSULTS} | set(choose_terms({r["stem"]: r["toxic"] for r in found})))

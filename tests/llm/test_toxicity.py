@@ -85,3 +85,13 @@ def test_terms_in_quotations_of_any_length():
     plain = [f'"{long}" idiot "{long}"', f'"{long}idiot\n{long}"', f"'cause {long}idiot {long}talkin' ", f'idiot "{long}"', f'"{long} idiot', f'"idiot" {long} idiot']
     assert [hits(t, lexicon) for t in quoted] == [{(0, 0, True)}] * len(quoted)
     assert [hits(t, lexicon) for t in plain] == [{(0, 0, False)}] * len(plain)
+
+
+def test_texts_that_share_a_passage_are_all_learned_from(spark):
+    """Made-up texts with one common passage: toxic ones still teach their term, clean ones stay clean."""
+    passage = "one two three four five six seven eight nine ten"
+    rows = [(i, f"{passage} {'grobzak' if i % 4 == 0 else 'garden'} w{i} x{i} y{i} z{i}", int(i % 4 == 0)) for i in range(80)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(df.select("doc_id", "text"), df.select("doc_id", "toxic"))
+    scores = {r["toxic"]: r["score"] for r in df.select("toxic", toxicity(model, F.col("text")).alias("score")).distinct().collect()}
+    assert scores[1] > 0.8 and scores[0] < 0.3
