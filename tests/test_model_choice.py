@@ -1,10 +1,11 @@
-"""Best settings and the leaderboard from a few made-up scores, ties included."""
+"""Best settings and the leaderboard from a few made-up scores, ties included, and the cross-validation's tasks."""
 
 from __future__ import annotations
 
 import pytest
 
-from railyard.ml.search import CV_SCHEMA, rank_candidates, summarize_cv
+from railyard.ml import models
+from railyard.ml.search import CV_SCHEMA, cross_validate, rank_candidates, summarize_cv
 
 
 def test_summary_and_leaderboard(spark):
@@ -23,3 +24,19 @@ def test_summary_and_leaderboard(spark):
     board = rank_candidates(summary, validation).collect()
     assert [(r["rank"], r["model"], r["selected"]) for r in board] == [
         (1, "random_forest", True), (2, "boosted", False), (3, "logistic_regression", False)]
+
+
+def test_fits_take_as_many_tasks_as_their_rows_need(spark, monkeypatch):
+    rows = spark.range(200).selectExpr(
+        "id * 1.0D AS duree_minutes", "8.0D AS heure_decimale", "0 AS is_nuit", "0 AS is_transfrontalier", "'FR' AS code_pays_dep",
+        "'ES' AS code_pays_arr", "if(id % 3 = 0, 'a', 'b') AS classe_substitution", "CAST(id % 2 AS int) AS fold")
+    parts = []
+
+    def counted(family, params, prep, train):
+        parts.append(train.rdd.getNumPartitions())
+        raise InterruptedError
+
+    monkeypatch.setattr(models, "fit_model", counted)
+    with pytest.raises(InterruptedError):
+        cross_validate(rows.repartition(50), [("logistic_regression", 0, {"C": 0.1})], k=2)
+    assert parts and max(parts) <= spark.sparkContext.defaultParallelism
