@@ -23,6 +23,8 @@ from railyard.streaming.common import read_newest, read_output, read_table_strea
 LATEST_MICROS = 24 * 3600 * 1_000_000
 # Rows of a file over which one task follows the latest time sent.
 STRETCH = 100_000
+# More rows than a file holds.
+FILE_ROWS = 1 << 40
 
 DRIFT_SCHEMA = (
     "block long, first_sent_at timestamp, last_sent_at timestamp, feature string, metric string, n_cur long, value double"
@@ -48,13 +50,22 @@ def in_time(arrived: DataFrame, latest: int | None) -> DataFrame:
     )
 
 
+def in_order_of_arrival(stored: DataFrame) -> DataFrame:
+    """Rows of several files with one ``row_index`` for all: file after file, the oldest first."""
+    file = ["_changed", "_path"]
+    numbers = stored.select(*file).distinct().withColumn("_file", F.row_number().over(Window.orderBy(*file)))  # one row for each file
+    return stored.join(F.broadcast(numbers), file).withColumn(
+        "row_index", F.col("_file") * F.lit(FILE_ROWS) + F.col("row_index")).drop(*file, "_file")
+
+
 def drift_by_count_stream(spark: SparkSession, base: str, block: int = BLOCK_SIZE) -> DataFrame:
     """Drift of every closed block of ``block`` valid observations, appended as blocks close."""
     folder = stream_folder(spark, f"drift_by_count_{block}", base)
     observations, progress, drift = (os.path.join(folder, name) for name in ("observations", "progress", "drift"))
     train = training_sample(spark, base)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def sink(stored: DataFrame, batch_id: int) -> None:
+        batch = in_order_of_arrival(stored)
         last = read_newest(spark, progress, PROGRESS_SCHEMA, before=batch_id).first()
         parsed = R.parse_requests(in_time(batch, last and last["latest"]))
         valid = validate_observations(R.observations_of(parsed)).where("valid").drop("reasons", "valid")
@@ -76,8 +87,8 @@ def drift_by_count_stream(spark: SparkSession, base: str, block: int = BLOCK_SIZ
         state = (batch_id, latest, first if end is None else end + 1)
         write_batch(spark.createDataFrame([state], PROGRESS_SCHEMA), progress, batch_id)
 
-    # One file a batch, so that a row's place in its file is its place of arrival.
-    arriving = read_table_stream(spark, base, "predict_requests", PREDICT_REQUESTS).select("*", "_metadata.row_index")
+    arriving = read_table_stream(spark, base, "predict_requests", PREDICT_REQUESTS).select(
+        "*", "_metadata.row_index", F.col("_metadata.file_modification_time").alias("_changed"), F.col("_metadata.file_path").alias("_path"))
     query = (
         arriving.writeStream.foreachBatch(sink).option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .trigger(availableNow=True).start()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railyard.plans.monitoring import drift_by_count
-from railyard.streaming.drift_blocks import drift_by_count_stream, in_time
+from railyard.streaming.drift_blocks import drift_by_count_stream, in_order_of_arrival, in_time
 
 BLOCK = 40
 KEY = ["block", "first_sent_at", "last_sent_at", "feature", "metric", "n_cur"]
@@ -56,3 +56,9 @@ def test_only_requests_more_than_a_day_late_are_dropped(spark):
     assert [r.row_index for r in in_time(rows, None).orderBy("row_index").collect()] == [0, 1, 2, 4, 6]
     assert [r.row_index for r in in_time(rows, 55 * hour).orderBy("row_index").collect()] == [4, 6]
     assert in_time(rows.limit(0), None).count() == 0
+
+
+def test_files_arrive_one_after_the_other(spark):
+    rows = spark.createDataFrame([(2, "a", 0, "c"), (1, "b", 1, "b"), (1, "b", 0, "a"), (2, "a", 1, "d")],
+                                 "_changed int, _path string, row_index long, name string")
+    assert [r["name"] for r in in_order_of_arrival(rows).orderBy("row_index").collect()] == list("abcd")
