@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from railyard.operators import monitoring as MO
 from railyard.plans import monitoring as PM
 from railyard.streaming import monitoring as SM
+from railyard.streaming.common import read_table_stream
 
 
 def _rows(df, cols):
@@ -106,3 +107,13 @@ def test_incident_stream_equals_batch(spark, tiny):
     assert stream.count() > 0
     assert _rows(stream, cols) == _rows(batch, cols)
     assert _rows(SM.service_incidents_stream(spark, tiny), cols) == _rows(batch, cols)
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    for n in range(4):
+        spark.range(n, n + 1).coalesce(1).write.mode("append").parquet(str(tmp_path / "numbers.parquet"))
+    batches = []
+    read_table_stream(spark, str(tmp_path), "numbers", spark.range(1).schema).writeStream.foreachBatch(
+        lambda batch, _: batches.append(sorted(r["id"] for r in batch.collect()))
+    ).option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start().awaitTermination()
+    assert batches == [[0, 1, 2, 3]]
