@@ -164,7 +164,10 @@ def drift_by_window_stream(spark: SparkSession, base: str) -> DataFrame:
     base_sample = training_sample(spark, base)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(drift_batch(base_sample, batch), os.path.join(folder, "drift"), batch_id)
+        # The metrics read the counts many times; as a table, the stream's windows are worked out once.
+        write_batch(batch, os.path.join(folder, "counts"), batch_id)
+        closed = spark.read.schema(batch.schema).parquet(os.path.join(folder, "counts", f"batch_id={batch_id}"))
+        write_batch(drift_batch(base_sample, closed), os.path.join(folder, "drift"), batch_id)
 
     _run(counts.writeStream.outputMode("append").foreachBatch(sink), folder)
     return read_output(spark, os.path.join(folder, "drift"), DRIFT_SCHEMA).orderBy("window_start", "feature")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from railyard.operators import monitoring as MO
 from railyard.plans import monitoring as PM
 from railyard.streaming import monitoring as SM
-from railyard.streaming.common import read_table_stream
+from railyard.streaming.common import STREAMS_ROOT_CONF, read_table_stream
 
 
 def _rows(df, cols):
@@ -117,3 +117,19 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
         lambda batch, _: batches.append(sorted(r["id"] for r in batch.collect()))
     ).option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start().awaitTermination()
     assert batches == [[0, 1, 2, 3]]
+
+
+def test_drift_is_worked_out_from_stored_counts(spark, tiny, tmp_path, monkeypatch):
+    read, drift_batch = [], SM.drift_batch
+
+    def recorded(train, counts):
+        read.extend(counts.inputFiles())
+        return drift_batch(train, counts)
+
+    monkeypatch.setattr(SM, "drift_batch", recorded)
+    spark.conf.set(STREAMS_ROOT_CONF, str(tmp_path))
+    try:
+        assert SM.drift_by_window_stream(spark, tiny).count() > 0
+    finally:
+        spark.conf.unset(STREAMS_ROOT_CONF)
+    assert read and all("/counts/batch_id=" in file for file in read)
