@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from railyard.ml import models
+from railyard.ml import logistic, models
+from railyard.ml.prepare import conform_features, fit_preparation
 from railyard.ml.search import CV_SCHEMA, cross_validate, rank_candidates, summarize_cv
 
 
@@ -40,3 +43,20 @@ def test_fits_take_as_many_tasks_as_their_rows_need(spark, monkeypatch):
     with pytest.raises(InterruptedError):
         cross_validate(rows.repartition(50), [("logistic_regression", 0, {"C": 0.1})], k=2)
     assert parts and max(parts) <= spark.sparkContext.defaultParallelism
+
+
+def test_penalties_fitted_together_give_the_models_of_single_fits(spark, tiny, monkeypatch):
+    passes = []
+    evaluate = logistic._evaluate
+    monkeypatch.setattr(logistic, "_evaluate", lambda *args: passes.append(1) or evaluate(*args))
+    train = conform_features(spark.read.parquet(f"{tiny}/substitution_features.parquet")).filter("split_classif = 'train'").cache()
+    prep = fit_preparation(train)
+    together = models.fit_model("logistic_regression", {"C": [0.1, 1.0]}, prep, train)
+    assert len(passes) < 20
+    for strength, found in zip([0.1, 1.0], together.models):
+        single = models.fit_model("logistic_regression", {"C": strength}, prep, train).models[0]
+        assert np.allclose(found[:, :-1], single.coefficientMatrix.toArray(), atol=2e-3)
+        assert np.allclose(found[:, -1], single.interceptVector.toArray(), atol=2e-3)
+    scored = logistic.score_penalties(train, prep.feature_array(), together.models, "classe_substitution")
+    assert scored.filter(F.abs(F.aggregate("proba", F.lit(0.0), lambda a, b: a + b) - 1) > 1e-9).count() == 0
+    assert scored.count() == 2 * train.count()
