@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import takewhile
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
@@ -29,6 +29,7 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # White space after anything else always starts a new match, so a long text can be cut there.
 CUT = regex.compile(r"(?<=\S)\s")
 BLOCK = 1 << 20  # characters split, or tokens decoded, at a time
+SLICE = 100  # texts given back to Spark at a time
 MOST_STATES = 1 << 17
 MOST_PIECES = 1 << 17
 
@@ -178,17 +179,25 @@ def _blocks(text: str) -> Iterator[str]:
         at = end
 
 
+def _ranks(file: bytes) -> Iterator[tuple[bytes, int]]:
+    return ((base64.b64decode(data), int(rank)) for data, rank in (line.split() for line in file.splitlines() if line))
+
+
 @lru_cache(maxsize=2)
-def _vocabulary(file: bytes) -> tuple[Pieces, dict[int, bytes]]:
-    """Encoder and decoder of a rank file; a Python worker keeps them from task to task."""
-    pairs = (line.split() for line in file.splitlines() if line)
-    transducer = Transducer({base64.b64decode(data): int(rank) for data, rank in pairs})
-    return Pieces(transducer), transducer.bytes_of
+def _vocabulary(file: bytes) -> Pieces:
+    """Encoder of a rank file; a Python worker keeps it from task to task."""
+    return Pieces(Transducer(dict(_ranks(file))))
+
+
+@lru_cache(maxsize=2)
+def _token_bytes(file: bytes) -> dict[int, bytes]:
+    """Decoder of a rank file, which needs no transducer: encoding and decoding run in different workers."""
+    return {rank: data for data, rank in _ranks(file)}
 
 
 def encode_text(file: bytes, text: str | None) -> bytes:
     """The tokens of a text as little-endian unsigned 32-bit integers."""
-    pieces, _ = _vocabulary(file)
+    pieces = _vocabulary(file)
     return b"".join(b"".join(map(pieces.__getitem__, SPLIT.findall(block))) for block in _blocks(text or ""))
 
 
@@ -198,7 +207,7 @@ def decode_stream(file: bytes, blocks: Iterator[array]) -> Iterator[str]:
     A character's bytes may lie in several tokens; the decoder keeps an unfinished one until the
     rest arrives. Bytes that are no UTF-8 become the replacement character.
     """
-    _, bytes_of = _vocabulary(file)
+    bytes_of = _token_bytes(file)
     utf8 = codecs.getincrementaldecoder("utf-8")("replace")
     for tokens in blocks:
         yield utf8.decode(b"".join(map(bytes_of.__getitem__, tokens)))
@@ -216,14 +225,22 @@ def rank_file(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Few texts at a time, so that a worker holds no second and third copy of a whole batch."""
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            yield batch.slice(start, SLICE)
+
+
 def encoded(ranks: Broadcast, text: Column) -> Column:
     """The tokens of a text, packed as little-endian unsigned 32-bit integers.
 
     Special tokens' names are ordinary text. A null text has no tokens, like an empty one.
     """
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([encode_text(ranks.value, t) for t in texts], dtype=object)
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in _slices(batches):
+            yield pa.array([encode_text(ranks.value, t.as_py()) for t in texts], pa.binary())
 
     # Spark repeats a deterministic function for every use of its result.
     return encode.asNondeterministic()(text)
@@ -231,8 +248,10 @@ def encoded(ranks: Broadcast, text: Column) -> Column:
 
 def decoded(ranks: Broadcast, ids: Column) -> Column:
     """The text of packed tokens; null for null."""
-    @F.pandas_udf("string")
-    def decode(packed: pd.Series) -> pd.Series:
-        return pd.Series([None if p is None else "".join(decode_stream(ranks.value, _unpacked(p))) for p in packed], dtype=object)
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for packed in _slices(batches):
+            found = (p.as_py() for p in packed)
+            yield pa.array([None if p is None else "".join(decode_stream(ranks.value, _unpacked(p))) for p in found], pa.string())
 
     return decode(ids)

@@ -61,3 +61,11 @@ def test_columns(spark, odd_docs, no_docs, ranks):
         assert unpacked(r["ids"]) == encoding.encode_ordinary(r["text"] or "")
         assert r["again"] == (r["text"] or "")
     assert no_docs.select(bpe.encoded(shared, F.col("text"))).count() == 0
+
+
+def test_decoding_builds_no_encoder(ranks):
+    with open(ranks, "rb") as file:
+        data = file.read()
+    bpe._vocabulary.cache_clear()
+    assert "".join(bpe.decode_stream(data, iter([array("I", reference(ranks).encode_ordinary("naïve fox"))]))) == "naïve fox"
+    assert bpe._vocabulary.cache_info().currsize == 0
