@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from railyard.ml import logistic, models
@@ -60,3 +61,20 @@ def test_penalties_fitted_together_give_the_models_of_single_fits(spark, tiny, m
     scored = logistic.score_penalties(train, prep.feature_array(), together.models, "classe_substitution")
     assert scored.filter(F.abs(F.aggregate("proba", F.lit(0.0), lambda a, b: a + b) - 1) > 1e-9).count() == 0
     assert scored.count() == 2 * train.count()
+
+
+def test_a_single_fit_takes_few_passes_and_finds_the_optimum_of_mllib(spark, tiny, monkeypatch):
+    passes = []
+    evaluate = logistic._evaluate
+    monkeypatch.setattr(logistic, "_evaluate", lambda *args: passes.append(1) or evaluate(*args))
+    train = conform_features(spark.read.parquet(f"{tiny}/substitution_features.parquet")).filter("split_classif = 'train'").cache()
+    prep = fit_preparation(train)
+    fitted = models.fit_model("logistic_regression", {"C": 1.0}, prep, train)
+    assert 0 < len(passes) < 20
+    data = models.training_frame(prep, train).cache()
+    # MLlib averages the loss over the weights.
+    penalty = 1.0 / data.agg(F.sum("weight")).first()[0]
+    found = LogisticRegression(featuresCol=models.FEATURES_VEC, weightCol="weight", family="multinomial", regParam=penalty,
+                               maxIter=2000, standardization=False, tol=1e-8).fit(data.coalesce(1))
+    assert np.allclose(fitted.models[0].coefficientMatrix.toArray(), found.coefficientMatrix.toArray(), atol=2e-3)
+    assert np.allclose(fitted.models[0].interceptVector.toArray(), found.interceptVector.toArray(), atol=2e-3)
