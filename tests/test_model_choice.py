@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from railyard.ml import logistic, models
+from railyard.ml.bundle import load_bundle, save_bundle
 from railyard.ml.prepare import conform_features, fit_preparation
 from railyard.ml.search import CV_SCHEMA, cross_validate, rank_candidates, summarize_cv
 
@@ -63,18 +63,20 @@ def test_penalties_fitted_together_give_the_models_of_single_fits(spark, tiny, m
     assert scored.count() == 2 * train.count()
 
 
-def test_a_single_fit_takes_few_passes_and_finds_the_optimum_of_mllib(spark, tiny, monkeypatch):
+def test_the_chosen_model_takes_few_passes_and_survives_its_bundle(spark, tiny, tmp_path, monkeypatch):
     passes = []
     evaluate = logistic._evaluate
     monkeypatch.setattr(logistic, "_evaluate", lambda *args: passes.append(1) or evaluate(*args))
     train = conform_features(spark.read.parquet(f"{tiny}/substitution_features.parquet")).filter("split_classif = 'train'").cache()
     prep = fit_preparation(train)
-    fitted = models.fit_model("logistic_regression", {"C": 1.0}, prep, train)
+    chosen = models.fit_chosen("logistic_regression", {"C": 1.0}, prep, train)
     assert 0 < len(passes) < 20
-    data = models.training_frame(prep, train).cache()
-    # MLlib averages the loss over the weights.
-    penalty = 1.0 / data.agg(F.sum("weight")).first()[0]
-    found = LogisticRegression(featuresCol=models.FEATURES_VEC, weightCol="weight", family="multinomial", regParam=penalty,
-                               maxIter=2000, standardization=False, tol=1e-8).fit(data.coalesce(1))
-    assert np.allclose(fitted.models[0].coefficientMatrix.toArray(), found.coefficientMatrix.toArray(), atol=2e-3)
-    assert np.allclose(fitted.models[0].interceptVector.toArray(), found.interceptVector.toArray(), atol=2e-3)
+    # MLlib's fit has the same optimum.
+    single = models.fit_model("logistic_regression", {"C": 1.0}, prep, train)
+    for number, fitted in enumerate((chosen, single)):
+        save_bundle(spark, fitted, str(tmp_path / str(number)), {"metrics": {}, "row_counts": {}})
+    loaded = [load_bundle(spark, str(tmp_path / str(number)))[0] for number in range(2)]
+    scores = [np.array([r["proba"] for r in m.score(train).select("proba").collect()]) for m in (chosen, single, *loaded)]
+    assert np.allclose(scores[0].sum(axis=1), 1.0, atol=1e-9)
+    assert np.allclose(scores[0], scores[1], atol=1e-3)
+    assert (scores[0] == scores[2]).all() and (scores[1] == scores[3]).all()
