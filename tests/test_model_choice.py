@@ -80,3 +80,26 @@ def test_the_chosen_model_takes_few_passes_and_survives_its_bundle(spark, tiny,
     assert np.allclose(scores[0].sum(axis=1), 1.0, atol=1e-9)
     assert np.allclose(scores[0], scores[1], atol=1e-3)
     assert (scores[0] == scores[2]).all() and (scores[1] == scores[3]).all()
+
+
+def test_many_rows_take_few_whole_passes_to_the_same_optimum(spark, monkeypatch):
+    # Made-up rows; the third class is so rare that some rows may miss it.
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(40_000, 2))
+    label = (x[:, 0] + rng.normal(size=len(x)) > 0).astype(float)
+    label[[7, 1_003]] = 2.0
+    rows = spark.createDataFrame([([float(a), float(b)], float(c), 1.0) for (a, b), c in zip(x, label)], "x array<double>, label double, weight double")
+    common = rows.filter("label < 2")
+    passes = []
+    evaluate = logistic._evaluate
+    monkeypatch.setattr(logistic, "_evaluate", lambda *args: passes.append(1) or evaluate(*args))
+    rare = logistic.fit_penalties(rows, [0.1, 1.0], 2, 3)
+    passes.clear()
+    from_nothing = logistic.fit_penalties(common, [0.1, 1.0], 2, 2)
+    all_whole = len(passes)
+    monkeypatch.setattr(logistic, "START_ROWS", 2_000)
+    monkeypatch.setattr(logistic, "BLOCK_NUMBERS", 1_000)
+    assert np.allclose(logistic.fit_penalties(rows, [0.1, 1.0], 2, 3), rare, atol=1e-4)
+    passes.clear()
+    assert np.allclose(logistic.fit_penalties(common, [0.1, 1.0], 2, 2), from_nothing, atol=1e-4)
+    assert len(passes) < all_whole
